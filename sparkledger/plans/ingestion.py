@@ -1,0 +1,115 @@
+"""Jobs that change the stored ledger: ingestion and deletion.
+
+Stored files are never rewritten.  Ingestion appends new files; deletion
+writes the remaining ledger to a new location.  Both are safe to rerun:
+
+* appended rows carry the ``entry_id`` they came from, and a run first
+  removes every entry already stored, so a rerun (or a retried batch of a
+  stream) appends nothing twice;
+* a stamped row's id is random, so stamped rows are written once and every
+  later use reads the written copy.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkledger.operators.deletion import delete_outcomes, delete_transactions
+from sparkledger.operators.ingest import as_ledger_rows, from_ledger_rows, judged, stamp
+from sparkledger.schema import LEDGER_COLUMNS
+from sparkledger.sources.ledger import path_is_empty, append_rows, read_stored, save_ledger
+
+QUARANTINE_COLUMNS = [
+    "entry_id",
+    "received_at",
+    "channel",
+    "type",
+    "category",
+    "amount_text",
+    "description",
+    "date_text",
+    "reject_reason",
+]
+
+
+def stored_entry_ids(spark, ledger_dir: str) -> DataFrame:
+    """Submission ids already stored in a ledger folder."""
+    stored = read_stored(spark, ledger_dir, with_entry_id=True)
+    return stored.where(F.col("entry_id").isNotNull()).select("entry_id")
+
+
+def _quarantined_ids(spark, quarantine_dir: str) -> DataFrame | None:
+    if path_is_empty(spark, quarantine_dir):
+        return None
+    return spark.read.parquet(quarantine_dir).select("entry_id")
+
+
+def store_entries(judged_entries: DataFrame, ledger_dir: str, quarantine_dir: str) -> None:
+    """Appends accepted entries to ``ledger_dir`` and rejected ones to quarantine.
+
+    Entries whose id is already stored (or already quarantined) are skipped,
+    which makes the step idempotent.
+    """
+    spark = judged_entries.sparkSession
+    accepted = judged_entries.where("accepted").join(
+        stored_entry_ids(spark, ledger_dir), "entry_id", "left_anti"
+    )
+    append_rows(as_ledger_rows(stamp(accepted)), ledger_dir)
+
+    rejected = judged_entries.where(~F.col("accepted"))
+    seen = _quarantined_ids(spark, quarantine_dir)
+    if seen is not None:
+        rejected = rejected.join(seen, "entry_id", "left_anti")
+    rejected.select(*QUARANTINE_COLUMNS).write.mode("append").parquet(quarantine_dir)
+
+
+def stored_submissions(spark, ledger_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """Stored rows that came from submissions, typed as stamped transactions."""
+    stored = read_stored(spark, ledger_dir, with_entry_id=True).where(
+        F.col("entry_id").isNotNull()
+    )
+    if ids is not None:
+        stored = stored.join(ids, "entry_id", "left_semi")
+    return from_ledger_rows(stored)
+
+
+def ingest_entries(entries: DataFrame, ledger_dir: str, quarantine_dir: str) -> DataFrame:
+    """Validates, stamps and appends submissions; quarantines the rejected ones.
+
+    Returns one typed row per accepted submission, read back from storage,
+    so the ids are the stored ones.
+    """
+    spark = entries.sparkSession
+    j = judged(entries)
+    store_entries(j, ledger_dir, quarantine_dir)
+    accepted_ids = j.where("accepted").select("entry_id")
+    return stored_submissions(spark, ledger_dir, accepted_ids)
+
+
+def append_transactions(
+    entries: DataFrame, base_ledger: str, appended_dir: str, quarantine_dir: str
+) -> DataFrame:
+    """Adds accepted submissions to a ledger whose base copy stays untouched.
+
+    New rows go to ``appended_dir``; the ledger is the base copy together
+    with that folder.  Returns the whole ledger in storage form.
+    """
+    spark = entries.sparkSession
+    store_entries(judged(entries), appended_dir, quarantine_dir)
+    return read_stored(spark, [base_ledger, appended_dir]).select(*LEDGER_COLUMNS)
+
+
+def apply_deletions(
+    ledger: DataFrame, removals: DataFrame, dest: str, outcomes_dest: str
+) -> DataFrame:
+    """Removes every row whose id was requested; stores the rest at ``dest``.
+
+    ``dest`` must be a new location: the ledger being read is never
+    overwritten.  An empty remainder is stored as an empty ledger.  Each
+    requested id's outcome is written to ``outcomes_dest``.  Returns the
+    stored remainder, read back.
+    """
+    delete_outcomes(ledger, removals).write.mode("errorifexists").parquet(outcomes_dest)
+    saved = save_ledger(delete_transactions(ledger, removals), dest)
+    return saved.select(*LEDGER_COLUMNS)

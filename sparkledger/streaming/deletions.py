@@ -1,0 +1,65 @@
+"""Delete requests applied to the stored ledger as they arrive.
+
+Each micro-batch of requests produces a new version of the ledger: the
+previous version minus every row whose id was requested, written to a new
+folder ``v<batch id>-<token>``.  No version is ever overwritten, so readers
+of an older version are never disturbed, and a batch replayed after a crash
+simply writes another complete copy of the same version.  The outcome of
+each request (found, rows removed) is recorded beside it.
+
+Because a request removes every row with its id and nothing else, the final
+ledger does not depend on how requests were split into batches or on their
+order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from sparkledger.plans.ingestion import apply_deletions
+from sparkledger.schema import LEDGER_COLUMNS
+from sparkledger.sources.ledger import read_stored
+from sparkledger.sources.raw import stream_removals
+from sparkledger.streaming.versions import complete_versions, new_version_path
+
+_PREFIX = "v"
+_MARKER = "ledger/_SUCCESS"
+
+
+def current_ledger(spark: SparkSession, base_ledger: str, versions_dir: str) -> DataFrame:
+    """The newest complete version, or the base ledger before any deletion."""
+    versions = complete_versions(spark, versions_dir, _PREFIX, _MARKER)
+    if not versions:
+        return read_stored(spark, base_ledger).select(*LEDGER_COLUMNS)
+    return read_stored(spark, f"{versions[-1][1]}/ledger").select(*LEDGER_COLUMNS)
+
+
+def start_stream_deletions(
+    spark: SparkSession,
+    source_dir: str,
+    base_ledger: str,
+    versions_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Starts the deletion stream over delete-request files in ``source_dir``."""
+    removals = stream_removals(spark, source_dir, max_files_per_trigger)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        done = complete_versions(session, versions_dir, _PREFIX, _MARKER)
+        previous = [v for v in done if v[0] < batch_id]
+        if previous:
+            ledger = read_stored(session, f"{previous[-1][1]}/ledger").select(*LEDGER_COLUMNS)
+        else:
+            ledger = read_stored(session, base_ledger).select(*LEDGER_COLUMNS)
+        target = new_version_path(versions_dir, _PREFIX, batch_id)
+        apply_deletions(ledger, batch, f"{target}/ledger", f"{target}/outcomes")
+
+    writer = (
+        removals.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply_batch)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -1,0 +1,49 @@
+"""Continuous ingestion of submitted entries.
+
+Entries arrive as Parquet files in a folder.  Each micro-batch is
+validated, stamped and appended to a ledger folder of its own, rejected
+entries go to a quarantine folder.  Progress lives in the checkpoint, and
+every batch skips entries already stored, so a batch that is replayed after
+a crash or restart appends nothing twice.
+
+There is no watermark: an entry may carry any business date and may arrive
+days late, and it is still stored.  Redelivered copies are recognised by
+their ``entry_id`` against what is already stored, not by holding state
+that would need a lateness limit to stay bounded.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from sparkledger.operators.ingest import judged
+from sparkledger.plans.ingestion import store_entries
+from sparkledger.sources.raw import stream_entries
+
+
+def start_stream_ingest(
+    spark: SparkSession,
+    source_dir: str,
+    ledger_dir: str,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Starts the ingestion stream; returns the running query.
+
+    ``available_now`` processes what is in the folder and stops, which suits
+    scheduled runs; otherwise the query keeps polling for new files.
+    """
+    entries = stream_entries(spark, source_dir, max_files_per_trigger)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        store_entries(judged(batch), ledger_dir, quarantine_dir)
+
+    writer = (
+        entries.writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(store_batch)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -1,0 +1,48 @@
+"""Numbered, never-overwritten output folders written by streams.
+
+A stream that republishes a whole table after each micro-batch writes it to
+a new folder ``<prefix><batch id>-<token>``.  A replayed batch writes a
+second folder with the same content instead of deleting the first, and
+readers take the newest folder whose write completed (it holds
+``_SUCCESS``).
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+from sparkledger.sources.ledger import path_is_empty
+
+
+def new_version_path(root: str, prefix: str, batch_id: int) -> str:
+    """A fresh folder for the output of one micro-batch."""
+    return f"{root.rstrip('/')}/{prefix}{batch_id:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def complete_versions(
+    spark: SparkSession, root: str, prefix: str, marker: str = "_SUCCESS"
+) -> list[tuple[int, str]]:
+    """Completed version folders ``(batch id, path)`` under ``root``, oldest first.
+
+    ``marker`` is the file, relative to a version folder, whose presence
+    shows that the version was written completely.
+    """
+    if path_is_empty(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if not name.startswith(prefix) or "-" not in name:
+            continue
+        number = name[len(prefix) :].split("-")[0]
+        if not number.isdigit():
+            continue
+        path = status.getPath().toString()
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{marker}")):
+            found.append((int(number), path))
+    return sorted(found)
