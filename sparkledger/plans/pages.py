@@ -156,7 +156,6 @@ def chart_sections(agg: DataFrame, year: int) -> dict[str, DataFrame]:
         .agg(F.sum("total_x").alias("total_x"))
         .select(
             F.lit("expense_breakdown").alias("section"),
-            F.lit(EXPENSE).alias("type"),
             F.col("category").alias("label"),
             as_money("total_x").alias("amount"),
         )
