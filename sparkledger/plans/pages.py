@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkledger.functions.dates import business_day, short_month_name
-from sparkledger.functions.money import as_money, exact_sum, savings_rate
+from sparkledger.functions.money import EXACT_MONEY, as_money, exact_sum, savings_rate
 from sparkledger.operators.selection import ranked_top
+from sparkledger.plans.sections import grouping_id, real_rows, with_neutral_row
 from sparkledger.schema import EXPENSE, INCOME
 from sparkledger.session import fresh_folder
 
@@ -50,29 +51,43 @@ def screen_aggregate(ledger: DataFrame) -> DataFrame:
     ).agg(exact_sum("amount").alias("total_x"), F.count(F.lit(1)).alias("n"))
 
 
-def _expense_ranking(agg: DataFrame) -> DataFrame:
-    per_cat = agg.where(F.col("type") == EXPENSE).groupBy("category").agg(
-        F.sum("total_x").alias("total_x")
-    )
-    order = [F.col("total_x").desc(), F.col("category").asc()]
-    # One aggregated row per expense category; ranking runs on that list.
-    ranked = per_cat.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.select("rank", "category", as_money("total_x").alias("total"))
-
-
 def dashboard_refresh(ledger: DataFrame, recent: int = 10) -> DataFrame:
-    """Sections ``stats``, ``recent`` and ``breakdown`` of the dashboard."""
-    agg = ledger.groupBy("type", "category").agg(
-        exact_sum("amount").alias("total_x"), F.count(F.lit(1)).alias("n")
+    """Sections ``stats``, ``recent`` and ``breakdown`` of the dashboard.
+
+    The totals and the breakdown come from one grouping-sets aggregation;
+    the latest entries are a distributed top-k over entry time.
+    """
+    keys = ["type", "category"]
+    whole, by_cat = grouping_id(keys, []), grouping_id(keys, keys)
+    rows = ledger.select("type", "category", F.col("amount").try_cast(EXACT_MONEY).alias("amount_x"))
+    g = with_neutral_row(rows).groupingSets([[], keys], *keys).agg(
+        F.grouping_id().alias("gid"),
+        _income_x("amount_x").alias("income_x"),
+        _expense_x("amount_x").alias("expense_x"),
+        real_rows().alias("n"),
+    )
+    gid = F.col("gid")
+    g = g.where((gid == whole) | ((gid == by_cat) & (F.col("type") == EXPENSE)))
+    income, expenses = as_money("income_x"), as_money("expense_x")
+    # Within the breakdown section the window sees one row per expense category.
+    ranked = g.withColumn(
+        "rank",
+        F.row_number().over(
+            Window.partitionBy("gid").orderBy(expenses.desc(), F.col("category").asc())
+        ),
     )
-    stats = agg.agg(
-        _income_x().alias("income_x"), _expense_x().alias("expense_x"), F.sum("n").alias("n")
-    ).select(
-        F.lit("stats").alias("section"),
-        as_money("income_x").alias("total_income"),
-        as_money("expense_x").alias("total_expenses"),
-        (as_money("income_x") - as_money("expense_x")).alias("balance"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("transaction_count"),
+    is_cat = gid == by_cat
+    summary = ranked.select(
+        F.when(is_cat, "breakdown").otherwise("stats").alias("section"),
+        F.when(is_cat, F.col("rank")).cast("int").alias("rank"),
+        F.lit(None).cast("string").alias("id"),
+        F.when(is_cat, F.col("category")).alias("category"),
+        F.when(is_cat, expenses).alias("amount"),
+        F.lit(None).cast("string").alias("description"),
+        F.when(~is_cat, income).alias("total_income"),
+        F.when(~is_cat, expenses).alias("total_expenses"),
+        F.when(~is_cat, income - expenses).alias("balance"),
+        F.when(~is_cat, F.col("n")).cast("bigint").alias("transaction_count"),
     )
     order = [F.col("created_at").desc(), F.col("transaction_id").desc()]
     latest = ranked_top(ledger, order, recent).select(
@@ -83,68 +98,65 @@ def dashboard_refresh(ledger: DataFrame, recent: int = 10) -> DataFrame:
         "amount",
         F.coalesce(F.col("description"), F.lit("")).alias("description"),
     )
-    per_cat = agg.where(F.col("type") == EXPENSE).select("category", "total_x")
-    cat_order = [F.col("total_x").desc(), F.col("category").asc()]
-    breakdown = per_cat.withColumn(
-        "rank", F.row_number().over(Window.orderBy(*cat_order)).cast("int")
-    ).select(
-        F.lit("breakdown").alias("section"),
-        "rank",
-        "category",
-        as_money("total_x").alias("amount"),
-    )
-    return _stack(stats, latest, breakdown).select(
-        "section",
-        "rank",
-        "id",
-        "category",
-        "amount",
-        "description",
-        "total_income",
-        "total_expenses",
-        "balance",
-        "transaction_count",
-    )
+    return summary.unionByName(latest, allowMissingColumns=True)
 
 
 def visualizations_refresh(ledger: DataFrame, year: int, top: int = 5) -> DataFrame:
-    """Sections ``totals``, ``breakdown``, ``top5`` and ``months`` of the charts page."""
-    agg = screen_aggregate(ledger)
-    totals = agg.agg(_income_x().alias("income_x"), _expense_x().alias("expense_x")).select(
-        F.lit("totals").alias("section"),
-        as_money("income_x").alias("income"),
-        as_money("expense_x").alias("expenses"),
-    )
-    totals = totals.withColumn("net", F.col("income") - F.col("expenses")).withColumn(
-        "savings_rate", savings_rate("income", "expenses")
-    )
-    ranking = _expense_ranking(agg)
-    breakdown = ranking.select(F.lit("breakdown").alias("section"), "rank", "category", "total")
-    top5 = ranking.where(F.col("rank") <= top).select(
-        F.lit("top5").alias("section"), "rank", "category", "total"
-    )
-    months = (
-        agg.where(F.col("year") == year)
-        .groupBy("month")
-        .agg(_income_x().alias("income_x"), _expense_x().alias("expense_x"))
-        .select(
-            F.lit("months").alias("section"),
-            "month",
-            as_money("income_x").alias("income"),
-            as_money("expense_x").alias("expenses"),
-        )
-        .withColumn("net", F.col("income") - F.col("expenses"))
-    )
-    return _stack(totals, breakdown, top5, months).select(
-        "section",
-        F.col("rank").cast("int").alias("rank"),
-        F.col("month").cast("int").alias("month"),
+    """Sections ``totals``, ``breakdown``, ``top5`` and ``months`` of the charts page.
+
+    One grouping-sets aggregation over one scan gives the all-time totals,
+    each type and category, and each month of ``year``.  The top five are
+    the first ranks of the breakdown, emitted a second time under their own
+    section name.
+    """
+    keys = ["type", "category", "year_month"]
+    whole = grouping_id(keys, [])
+    by_cat = grouping_id(keys, ["type", "category"])
+    by_month = grouping_id(keys, ["year_month"])
+    day = business_day("date")
+    rows = ledger.select(
+        "type",
         "category",
-        "total",
-        "income",
-        "expenses",
-        "net",
-        "savings_rate",
+        F.when(F.year(day) == year, F.month(day)).cast("int").alias("year_month"),
+        F.col("amount").try_cast(EXACT_MONEY).alias("amount_x"),
+    )
+    g = with_neutral_row(rows).groupingSets(
+        [[], ["type", "category"], ["year_month"]], *keys
+    ).agg(
+        F.grouping_id().alias("gid"),
+        _income_x("amount_x").alias("income_x"),
+        _expense_x("amount_x").alias("expense_x"),
+    )
+    gid = F.col("gid")
+    g = g.where(
+        (gid == whole)
+        | ((gid == by_cat) & (F.col("type") == EXPENSE))
+        | ((gid == by_month) & F.col("year_month").isNotNull())
+    )
+    income, expenses = as_money("income_x"), as_money("expense_x")
+    ranked = g.withColumn(
+        "rank",
+        F.row_number().over(
+            Window.partitionBy("gid").orderBy(expenses.desc(), F.col("category").asc())
+        ),
+    )
+    is_cat, is_month = gid == by_cat, gid == by_month
+    sections = (
+        F.when(is_cat & (F.col("rank") <= top), F.array(F.lit("breakdown"), F.lit("top5")))
+        .when(is_cat, F.array(F.lit("breakdown")))
+        .when(is_month, F.array(F.lit("months")))
+        .otherwise(F.array(F.lit("totals")))
+    )
+    return ranked.select(
+        F.explode(sections).alias("section"),
+        F.when(is_cat, F.col("rank")).cast("int").alias("rank"),
+        F.when(is_month, F.col("year_month")).cast("int").alias("month"),
+        F.when(is_cat, F.col("category")).alias("category"),
+        F.when(is_cat, expenses).alias("total"),
+        F.when(~is_cat, income).alias("income"),
+        F.when(~is_cat, expenses).alias("expenses"),
+        F.when(~is_cat, income - expenses).alias("net"),
+        F.when(gid == whole, savings_rate(income, expenses)).alias("savings_rate"),
     )
 
 

@@ -167,3 +167,31 @@ def test_range_report_with_income_only(sample):
     rows = reports.range_report(sample, "2025-01-15", "2025-01-15").collect()
     assert len(rows) == 1
     assert (rows[0].total_income, rows[0].total_expenses) == (5000, 0)
+
+
+def test_empty_screens(sample):
+    from sparkledger.plans import pages
+
+    empty = sample.limit(0)
+    vis = pages.visualizations_refresh(empty, 2025).collect()
+    assert [(r.section, r.income, r.expenses, r.net, r.savings_rate) for r in vis] == [
+        ("totals", 0, 0, 0, 0)
+    ]
+    dash = pages.dashboard_refresh(empty).collect()
+    assert [(r.section, r.total_income, r.transaction_count) for r in dash] == [("stats", 0, 0)]
+
+
+def test_screens_on_sample(sample):
+    from sparkledger.plans import pages
+
+    vis = pages.visualizations_refresh(sample, 2025).collect()
+    top5 = [r.category for r in sorted((r for r in vis if r.section == "top5"), key=lambda r: r.rank)]
+    assert top5 == ["Food & Dining", "Bills & Utilities", "Travel", "Education", "Shopping"]
+    assert sorted(r.month for r in vis if r.section == "months") == [1, 2, 3]
+    dash = pages.dashboard_refresh(sample).collect()
+    stats = [r for r in dash if r.section == "stats"][0]
+    assert (stats.total_income, stats.total_expenses, stats.transaction_count) == (16700, 4830, 21)
+    assert [r.id for r in sorted((r for r in dash if r.section == "recent"), key=lambda r: r.rank)][:2] == [
+        "s21",
+        "s20",
+    ]
