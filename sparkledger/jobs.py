@@ -206,6 +206,11 @@ def used_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.used_categories(stored_ledger(spark, data_dir))
 
 
+def category_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard and in-use category names, sorted, for a listing filter."""
+    return metrics.category_filter_options(stored_ledger(spark, data_dir))
+
+
 def monthly_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, count and mean per month, type and category."""
     return metrics.monthly_category_summary(stored_ledger(spark, data_dir))

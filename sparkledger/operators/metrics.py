@@ -32,7 +32,7 @@ from sparkledger.operators.selection import (
     year_rows,
 )
 from sparkledger.schema import EXPENSE, INCOME
-from sparkledger.sources.catalog import is_standard
+from sparkledger.sources.catalog import all_category_names, category_catalog, is_standard
 
 def _is_income() -> Column:
     return F.col("type") == F.lit(INCOME)
@@ -124,6 +124,18 @@ def used_categories(ledger: DataFrame) -> DataFrame:
     return ledger.select("category").distinct()
 
 
+def category_filter_options(ledger: DataFrame) -> DataFrame:
+    """Sorted, de-duplicated category names offered by a listing filter.
+
+    The standard names of both types together with every category in use.
+    The sixteen standard names are a fixed table; the names in use are
+    de-duplicated with map-side combining before they meet.
+    """
+    spark = ledger.sparkSession
+    standard = category_catalog(spark).select("category")
+    return all_category_names(used_categories(ledger).unionByName(standard))
+
+
 def expense_category_totals(ledger: DataFrame) -> DataFrame:
     """Exact all-time expense total per category, as ``total_x`` (decimal)."""
     return (

@@ -41,6 +41,7 @@ ORDERED = {
     "export_date_range",
     "export_monthly_summary",
     "export_json_records",
+    "category_filter_options",
 }
 
 
