@@ -29,13 +29,15 @@ def business_day(c: Column | str = "date") -> Column:
     ``2024/03/07``, ``03/07/2024``, padding and trailing text.
     """
     c = _col(c)
-    return F.when(c.rlike(_LOOSE_DAY), F.try_to_date(c, "yyyy-M-d"))
+    # Behind the shape test, a date cast accepts exactly these texts and
+    # rejects impossible days; it is cheaper than pattern-based parsing.
+    return F.when(c.rlike(_LOOSE_DAY), c.try_cast("date"))
 
 
 def strict_iso_day(c: Column | str) -> Column:
     """A date typed exactly ``yyyy-MM-dd`` naming a real day, else null."""
     c = _col(c)
-    return F.when(c.rlike(_STRICT_DAY), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_STRICT_DAY), c.try_cast("date"))
 
 
 def entry_time(c: Column | str = "created_at") -> Column:

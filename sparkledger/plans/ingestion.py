@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sparkledger.operators.deletion import delete_outcomes, delete_transactions
 from sparkledger.operators.ingest import as_ledger_rows, from_ledger_rows, judged, stamp
 from sparkledger.schema import LEDGER_COLUMNS
+from sparkledger.session import fresh_folder
 from sparkledger.sources.ledger import path_is_empty, append_rows, read_stored, save_ledger
 
 QUARANTINE_COLUMNS = [
@@ -74,21 +75,39 @@ def stored_submissions(spark, ledger_dir: str, ids: DataFrame | None = None) ->
     return from_ledger_rows(stored)
 
 
-def ingest_entries(entries: DataFrame, ledger_dir: str, quarantine_dir: str) -> DataFrame:
+def record_outcomes(entries: DataFrame, outcomes_dir: str | None = None) -> DataFrame:
+    """Validates every distinct submission once and writes the outcomes.
+
+    The written table is this run's validation record; the later steps
+    (append, quarantine, read-back) read it instead of validating again.
+    """
+    spark = entries.sparkSession
+    outcomes_dir = outcomes_dir or fresh_folder(spark, "entry-outcomes")
+    judged(entries).write.mode("errorifexists").parquet(outcomes_dir)
+    return spark.read.parquet(outcomes_dir)
+
+
+def ingest_entries(
+    entries: DataFrame, ledger_dir: str, quarantine_dir: str, outcomes_dir: str | None = None
+) -> DataFrame:
     """Validates, stamps and appends submissions; quarantines the rejected ones.
 
     Returns one typed row per accepted submission, read back from storage,
     so the ids are the stored ones.
     """
     spark = entries.sparkSession
-    j = judged(entries)
-    store_entries(j, ledger_dir, quarantine_dir)
-    accepted_ids = j.where("accepted").select("entry_id")
+    outcomes = record_outcomes(entries, outcomes_dir)
+    store_entries(outcomes, ledger_dir, quarantine_dir)
+    accepted_ids = outcomes.where("accepted").select("entry_id")
     return stored_submissions(spark, ledger_dir, accepted_ids)
 
 
 def append_transactions(
-    entries: DataFrame, base_ledger: str, appended_dir: str, quarantine_dir: str
+    entries: DataFrame,
+    base_ledger: str,
+    appended_dir: str,
+    quarantine_dir: str,
+    outcomes_dir: str | None = None,
 ) -> DataFrame:
     """Adds accepted submissions to a ledger whose base copy stays untouched.
 
@@ -96,7 +115,7 @@ def append_transactions(
     with that folder.  Returns the whole ledger in storage form.
     """
     spark = entries.sparkSession
-    store_entries(judged(entries), appended_dir, quarantine_dir)
+    store_entries(record_outcomes(entries, outcomes_dir), appended_dir, quarantine_dir)
     return read_stored(spark, [base_ledger, appended_dir]).select(*LEDGER_COLUMNS)
 
 

@@ -114,6 +114,18 @@ def partitioned_for_storage(rows: DataFrame, extra: tuple[str, ...] = ()) -> Dat
     )
 
 
+def rebalanced_by_month(rows: DataFrame) -> DataFrame:
+    """Rows regrouped so that each month is written by few tasks.
+
+    Without it every task writes a file for every month it holds, and file
+    counts grow with tasks times months.  The rebalance hint hashes rows by
+    ``month_start``; adaptive execution then splits a month that is too
+    large into several tasks and merges small ones, so files stay near the
+    target size even when one month holds a large share of the rows.
+    """
+    return rows.hint("rebalance", "month_start")
+
+
 def save_ledger(ledger: DataFrame, dest: str) -> DataFrame:
     """Writes ``ledger`` to ``dest`` partitioned by month; returns the rows written.
 
@@ -126,10 +138,9 @@ def save_ledger(ledger: DataFrame, dest: str) -> DataFrame:
     if _overlaps(dest, list(ledger.inputFiles())):
         raise ValueError(f"refusing to write the ledger over its own input: {dest}")
     rows = partitioned_for_storage(ledger)
-    # No shuffle before the write: each task writes the months it holds, so
-    # one busy month never lands in a single task.
     (
-        rows.write.mode("errorifexists")
+        rebalanced_by_month(rows)
+        .write.mode("errorifexists")
         .partitionBy("month_start")
         .parquet(dest)
     )
@@ -147,7 +158,7 @@ def append_rows(rows: DataFrame, dest: str) -> None:
     """
     extra = ("entry_id",) if "entry_id" in rows.columns else ()
     (
-        partitioned_for_storage(rows, extra)
+        rebalanced_by_month(partitioned_for_storage(rows, extra))
         .write.mode("append")
         .partitionBy("month_start")
         .parquet(dest)

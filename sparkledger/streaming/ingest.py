@@ -14,6 +14,7 @@ that would need a lateness limit to stay bounded.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,7 +40,13 @@ def start_stream_ingest(
     entries = stream_entries(spark, source_dir, max_files_per_trigger)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        store_entries(judged(batch), ledger_dir, quarantine_dir)
+        # Validated once, used for both the append and the quarantine.  A
+        # lost cached block is recomputed from the batch's source files.
+        outcomes = judged(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store_entries(outcomes, ledger_dir, quarantine_dir)
+        finally:
+            outcomes.unpersist()
 
     writer = (
         entries.writeStream.option("checkpointLocation", checkpoint_dir)
