@@ -17,14 +17,32 @@ from sparkledger.sources.catalog import is_standard
 _PADDED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def repeated_ids(ledger: DataFrame) -> DataFrame:
-    """Ids stored in more than one row, with ``row_count``.
+def _id_hash() -> F.Column:
+    return F.xxhash64("transaction_id")
+
 
-    Aggregates the id column alone, with map-side combining, so the shuffle
-    carries ids and counts rather than whole rows.
+def repeated_id_rows(ledger: DataFrame) -> DataFrame:
+    """The rows whose transaction id may be stored more than once.
+
+    First pass: count rows per 64-bit hash of the id, with map-side
+    combining, so the shuffle carries eight-byte hashes and counts instead
+    of 36-character ids.  Second pass: keep the rows whose hash repeats.
+    A hash collision only adds candidates; callers group by the exact id.
     """
+    hot = (
+        ledger.groupBy(_id_hash().alias("id_hash"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select("id_hash")
+    )
+    return ledger.withColumn("id_hash", _id_hash()).join(hot, "id_hash", "left_semi").drop("id_hash")
+
+
+def repeated_ids(ledger: DataFrame) -> DataFrame:
+    """Ids stored in more than one row, with ``row_count``."""
     return (
-        ledger.groupBy("transaction_id")
+        repeated_id_rows(ledger)
+        .groupBy("transaction_id")
         .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         .where(F.col("row_count") > 1)
     )
@@ -33,19 +51,17 @@ def repeated_ids(ledger: DataFrame) -> DataFrame:
 def duplicate_transactions(ledger: DataFrame) -> DataFrame:
     """Ids stored more than once, and whether all their copies are identical.
 
-    Only the rows of repeated ids are compared: they are picked by a
-    semi-join, then each id's smallest and largest whole row are compared.
-    Equal extremes mean every copy is equal (nulls compare equal).
+    Only rows of possibly repeated ids are compared; per id, the smallest
+    and largest whole row are equal exactly when every copy is equal (nulls
+    compare equal).
     """
-    dupes = repeated_ids(ledger)
-    rows = ledger.join(dupes.select("transaction_id"), "transaction_id", "left_semi")
     whole = F.struct(*[F.col(c) for c in LEDGER_COLUMNS])
-    per_id = rows.groupBy("transaction_id").agg(
+    per_id = repeated_id_rows(ledger).groupBy("transaction_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
         F.min(whole).alias("lo"),
         F.max(whole).alias("hi"),
     )
-    return per_id.select(
+    return per_id.where(F.col("row_count") > 1).select(
         "transaction_id", "row_count", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")
     )
 
@@ -88,10 +104,12 @@ def ledger_quality_audit(ledger: DataFrame) -> DataFrame:
         count_if(_sub_cent()).alias("sub_cent"),
     )
 
-    dupes = repeated_ids(ledger)
-    extra_ids = dupes.agg(F.sum(F.col("row_count") - 1).alias("repeated_ids"))
-    rows = ledger.join(dupes.select("transaction_id"), "transaction_id", "left_semi")
-    equal_sets = rows.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # Repeats only occur among rows whose id repeats: both counts come from
+    # those candidate rows alone.
+    candidates = repeated_id_rows(ledger)
+    id_sets = candidates.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n"))
+    extra_ids = id_sets.agg(F.sum(F.col("n") - 1).alias("repeated_ids"))
+    equal_sets = candidates.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     extra_rows = equal_sets.agg(F.sum(F.col("n") - 1).alias("repeated_rows"))
 
     def as_checks(figures: DataFrame, names: list[str]) -> DataFrame:
