@@ -9,7 +9,6 @@ from sparkledger.functions.dates import (
     business_day,
     day_label,
     entry_time,
-    in_range,
     month_bounds,
     month_name,
     month_start,
@@ -52,7 +51,6 @@ __all__ = [
     "clip",
     "day_label",
     "entry_time",
-    "in_range",
     "money_label",
     "money_sum",
     "money_text",

@@ -66,9 +66,6 @@ def month_bounds(year: int, month: int) -> tuple[str, str]:
     return f"{year:04d}-{month:02d}-01", f"{year:04d}-{month:02d}-{last:02d}"
 
 
-def in_range(day: Column | str, start: str, end: str) -> Column:
-    """``start <= day <= end`` with both ends included; dates as ISO text."""
-    return _col(day).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
 
 
 # English month names, January first; used by the month labels below.

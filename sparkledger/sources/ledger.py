@@ -63,9 +63,6 @@ def read_stored(spark: SparkSession, path: str | list[str], with_entry_id: bool
     return out
 
 
-def with_day(ledger: DataFrame) -> DataFrame:
-    """Adds ``day``, the parsed business date, for filtering and ordering."""
-    return ledger.withColumn("day", business_day("date"))
 
 
 def load_ledger(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -89,16 +86,21 @@ def load_ledger(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
-def ledger_rows(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The seven ledger columns of the stored ledger."""
-    return read_stored(spark, path).select(*LEDGER_COLUMNS)
 
 
-def _overlaps(dest: str, files: list[str]) -> bool:
-    d = dest.rstrip("/")
-    for f in files:
-        f = f.replace("file://", "").replace("file:", "")
-        if f == d or f.startswith(d + "/"):
+def _qualified(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString().rstrip("/")
+
+
+def writes_over_input(df: DataFrame, dest: str) -> bool:
+    """True when ``dest`` is, or holds, a file that ``df`` reads."""
+    target = _qualified(df.sparkSession, dest)
+    # Input files come back as fully qualified URIs already.
+    for source in df.inputFiles():
+        if source == target or source.startswith(target + "/"):
             return True
     return False
 
@@ -135,7 +137,7 @@ def save_ledger(ledger: DataFrame, dest: str) -> DataFrame:
     deletion of the last row lasts.
     """
     spark = ledger.sparkSession
-    if _overlaps(dest, list(ledger.inputFiles())):
+    if writes_over_input(ledger, dest):
         raise ValueError(f"refusing to write the ledger over its own input: {dest}")
     rows = partitioned_for_storage(ledger)
     (
