@@ -8,6 +8,8 @@ ledger goes to a new location, new rows are appended as new files.
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,14 +99,23 @@ def _qualified(spark: SparkSession, path: str) -> str:
 
 def writes_over_input(df: DataFrame, dest: str) -> bool:
     """True when ``dest`` is, or holds, a file that ``df`` reads."""
-    target = _qualified(df.sparkSession, dest)
-    # Input files come back as fully qualified URIs already.
-    for source in df.inputFiles():
-        if source == target or source.startswith(target + "/"):
+    target = _uri_parts(_qualified(df.sparkSession, dest))
+    # Input files come back as fully qualified URIs already; ``file:/x`` and
+    # ``file:///x`` name the same file, so URIs are compared by their parts.
+    for f in df.inputFiles():
+        source = _uri_parts(f)
+        if source[:2] == target[:2] and (
+            source[2] == target[2] or source[2].startswith(target[2] + "/")
+        ):
             return True
     return False
 
 
+def _uri_parts(uri: str) -> tuple[str, str, str]:
+    parts = urlsplit(uri)
+    return parts.scheme, parts.netloc, parts.path.rstrip("/")
+
+
 def partitioned_for_storage(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The seven ledger columns, plus ``extra``, beside each row's ``month_start``.
 
