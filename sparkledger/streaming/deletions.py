@@ -2,10 +2,12 @@
 
 Each micro-batch of requests produces a new version of the ledger: the
 previous version minus every row whose id was requested, written to a new
-folder ``v<batch id>-<token>``.  No version is ever overwritten, so readers
-of an older version are never disturbed, and a batch replayed after a crash
-simply writes another complete copy of the same version.  The outcome of
-each request (found, rows removed) is recorded beside it.
+folder ``v<batch id>-<token>``.  A batch whose requests name no stored id
+writes only its outcomes and leaves the current version in place.  No
+version is ever overwritten, so readers of an older version are never
+disturbed, and a batch replayed after a crash simply writes another
+complete copy of the same version.  The outcome of each request (found,
+rows removed) is recorded beside it.
 
 Because a request removes every row with its id and nothing else, the final
 ledger does not depend on how requests were split into batches or on their
@@ -17,9 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkledger.plans.ingestion import apply_deletions
+from sparkledger.operators.deletion import delete_outcomes, delete_transactions
 from sparkledger.schema import LEDGER_COLUMNS
-from sparkledger.sources.ledger import read_stored
+from sparkledger.sources.ledger import read_stored, save_ledger
 from sparkledger.sources.raw import stream_removals
 from sparkledger.streaming.versions import complete_versions, new_version_path
 
@@ -56,7 +58,12 @@ def start_stream_deletions(
         else:
             ledger = read_stored(session, base_ledger).select(*LEDGER_COLUMNS)
         target = new_version_path(versions_dir, _PREFIX, batch_id)
-        apply_deletions(ledger, batch, f"{target}/ledger", f"{target}/outcomes")
+        delete_outcomes(ledger, batch).write.mode("errorifexists").parquet(f"{target}/outcomes")
+        found = session.read.parquet(f"{target}/outcomes").where("found")
+        # A batch whose requests name no stored id (unknown, repeated or
+        # already deleted) leaves the ledger as it is: no rewrite.
+        if not found.isEmpty():
+            save_ledger(delete_transactions(ledger, found), f"{target}/ledger")
 
     writer = (
         removals.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply_batch)

@@ -69,3 +69,21 @@ def test_stream_deletions_do_not_depend_on_batches(spark, data_root, out_dir):
     got = current_ledger(spark, base, versions)
     want = deletion.delete_transactions(read_stored(spark, base), removals)
     assert same_rows(got.collect(), want.select(*LEDGER_COLUMNS).collect())
+
+
+def test_requests_for_unknown_ids_do_not_rewrite(spark, data_root, out_dir):
+    import datetime as dt
+
+    from helpers import removals_df
+
+    base = str(data_root / "odd" / "ledger.parquet")
+    arriving = os.path.join(out_dir, "requests")
+    versions, checkpoint = os.path.join(out_dir, "versions"), os.path.join(out_dir, "checkpoint")
+    # Made-up ids that name no stored transaction.
+    unknown = removals_df(spark, [("no-such-id", dt.datetime(2025, 1, 1)), ("ABC...", dt.datetime(2025, 1, 2))])
+    unknown.write.parquet(arriving)
+    start_stream_deletions(spark, arriving, base, versions, checkpoint, available_now=True).awaitTermination()
+    folders = os.listdir(versions)
+    assert len(folders) == 1
+    assert sorted(os.listdir(os.path.join(versions, folders[0]))) == ["outcomes"]
+    assert current_ledger(spark, base, versions).count() == read_stored(spark, base).count()
