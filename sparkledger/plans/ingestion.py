@@ -34,32 +34,46 @@ QUARANTINE_COLUMNS = [
 ]
 
 
-def stored_entry_ids(spark, ledger_dir: str) -> DataFrame:
-    """Submission ids already stored in a ledger folder."""
+def stored_entry_ids(spark, ledger_dir: str, lo=None, hi=None) -> DataFrame:
+    """Submission ids already stored in a ledger folder, optionally within ``[lo, hi]``.
+
+    The range is a plain filter on ``entry_id``: it never changes which ids
+    match, but it reaches the Parquet scan, where the id statistics of each
+    file let Spark skip files written for other submissions.
+    """
     stored = read_stored(spark, ledger_dir, with_entry_id=True)
-    return stored.where(F.col("entry_id").isNotNull()).select("entry_id")
+    ids = stored.where(F.col("entry_id").isNotNull()).select("entry_id")
+    if lo is not None:
+        ids = ids.where(F.col("entry_id").between(lo, hi))
+    return ids
 
 
-def _quarantined_ids(spark, quarantine_dir: str) -> DataFrame | None:
+def _quarantined_ids(spark, quarantine_dir: str, lo, hi) -> DataFrame | None:
     if path_is_empty(spark, quarantine_dir):
         return None
-    return spark.read.parquet(quarantine_dir).select("entry_id")
+    ids = spark.read.parquet(quarantine_dir).select("entry_id")
+    return ids.where(F.col("entry_id").between(lo, hi))
 
 
 def store_entries(judged_entries: DataFrame, ledger_dir: str, quarantine_dir: str) -> None:
     """Appends accepted entries to ``ledger_dir`` and rejected ones to quarantine.
 
     Entries whose id is already stored (or already quarantined) are skipped,
-    which makes the step idempotent.
+    which makes the step idempotent.  Only stored ids within the smallest
+    and largest id of ``judged_entries`` are probed (two numbers brought to
+    the driver), so a small batch does not read every id ever stored.
     """
     spark = judged_entries.sparkSession
+    lo, hi = judged_entries.agg(F.min("entry_id"), F.max("entry_id")).first()
+    if lo is None:
+        return
     accepted = judged_entries.where("accepted").join(
-        stored_entry_ids(spark, ledger_dir), "entry_id", "left_anti"
+        stored_entry_ids(spark, ledger_dir, lo, hi), "entry_id", "left_anti"
     )
     append_rows(as_ledger_rows(stamp(accepted)), ledger_dir)
 
     rejected = judged_entries.where(~F.col("accepted"))
-    seen = _quarantined_ids(spark, quarantine_dir)
+    seen = _quarantined_ids(spark, quarantine_dir, lo, hi)
     if seen is not None:
         rejected = rejected.join(seen, "entry_id", "left_anti")
     rejected.select(*QUARANTINE_COLUMNS).write.mode("append").parquet(quarantine_dir)
