@@ -33,6 +33,7 @@ SINGLE_SCAN = [
     "monthly_report", "monthly_reports_all", "yearly_report", "yearly_reports_all",
     "range_report", "visualizations_refresh", "category_share", "category_breakdown",
     "monthly_trend", "top_yearly_expenses", "overlapping_month_totals", "dashboard_stats",
+    "report_documents",
 ]
 
 
