@@ -31,13 +31,14 @@ def business_day(c: Column | str = "date") -> Column:
     c = _col(c)
     # Behind the shape test, a date cast accepts exactly these texts and
     # rejects impossible days; it is cheaper than pattern-based parsing.
-    return F.when(c.rlike(_LOOSE_DAY), c.try_cast("date"))
+    # The calendar has no year 0, so 0000 names no real day.
+    return F.when(c.rlike(_LOOSE_DAY) & ~c.startswith("0000"), c.try_cast("date"))
 
 
 def strict_iso_day(c: Column | str) -> Column:
     """A date typed exactly ``yyyy-MM-dd`` naming a real day, else null."""
     c = _col(c)
-    return F.when(c.rlike(_STRICT_DAY), c.try_cast("date"))
+    return F.when(c.rlike(_STRICT_DAY) & ~c.startswith("0000"), c.try_cast("date"))
 
 
 def entry_time(c: Column | str = "created_at") -> Column:

@@ -12,7 +12,7 @@ p AS (
   SELECT *,
          CASE WHEN regexp_full_match(amount_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
               THEN try_cast(try_cast(amount_text AS DECIMAL(38, 2)) AS DECIMAL(18, 2)) END AS parsed_amount,
-         CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND NOT starts_with(date_text, '0000')
               THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END AS parsed_date,
          date_text IS NOT NULL AS date_given
   FROM c),

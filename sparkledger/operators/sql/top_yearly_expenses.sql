@@ -1,5 +1,5 @@
 -- The ten largest expense categories of 2024 with their share of its expenses.
-WITH l AS (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day FROM ledger),
+WITH l AS (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND NOT starts_with(date, '0000') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day FROM ledger),
 c AS (
   SELECT category, sum(CAST(amount AS DECIMAL(30, 6))) AS total_x
   FROM l WHERE type = 'expense' AND day BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'

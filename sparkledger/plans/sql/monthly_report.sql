@@ -1,5 +1,5 @@
 -- March 2024 report: per known type and category total, count and share, with month figures.
-WITH l AS (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day FROM ledger),
+WITH l AS (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND NOT starts_with(date, '0000') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day FROM ledger),
 c AS (
   SELECT type, category, sum(CAST(amount AS DECIMAL(30, 6))) AS total_x, count(*) AS n
   FROM l WHERE day BETWEEN DATE '2024-03-01' AND DATE '2024-03-31' AND type IN ('income', 'expense')

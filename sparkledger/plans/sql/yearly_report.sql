@@ -1,5 +1,5 @@
 -- 2024 report: totals, active months and the ten largest expense categories, stacked.
-WITH l AS (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day FROM ledger),
+WITH l AS (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND NOT starts_with(date, '0000') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day FROM ledger),
 y AS (SELECT *, CAST(month(day) AS INTEGER) AS month FROM l
       WHERE day BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
 t AS (

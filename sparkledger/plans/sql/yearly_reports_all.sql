@@ -1,5 +1,5 @@
 -- Every calendar year: totals with savings rate beside its ten largest expense categories.
-WITH l AS (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day FROM ledger),
+WITH l AS (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND NOT starts_with(date, '0000') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day FROM ledger),
 d AS (SELECT *, CAST(year(day) AS INTEGER) AS year FROM l WHERE day IS NOT NULL),
 y AS (
   SELECT year,
