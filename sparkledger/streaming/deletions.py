@@ -1,13 +1,21 @@
 """Delete requests applied to the stored ledger as they arrive.
 
-Each micro-batch of requests produces a new version of the ledger: the
-previous version minus every row whose id was requested, written to a new
-folder ``v<batch id>-<token>``.  A batch whose requests name no stored id
-writes only its outcomes and leaves the current version in place.  No
-version is ever overwritten, so readers of an older version are never
-disturbed, and a batch replayed after a crash simply writes another
-complete copy of the same version.  The outcome of each request (found,
-rows removed) is recorded beside it.
+The ledger is kept by month.  Each micro-batch of requests rewrites only
+the months that hold a requested id: their remaining rows go to a new
+version folder ``v<batch id>-<token>/months/month_start=<month>``, and the
+version's ``layout`` table lists, for every month, the folder that now
+holds it (the new folder for rewritten months, the previous one for the
+rest; an emptied month is simply left out).  The layout has one row per
+month, so its size is bounded by the calendar, not by the ledger.
+
+Nothing is ever overwritten: readers of an older version are undisturbed,
+and a batch replayed after a crash writes another complete version with the
+same content.  A version counts once its layout is complete.  A batch whose
+requests name no stored id writes only its outcomes.
+
+A base ledger already stored by month (as ``save_ledger`` writes it) is
+referenced month by month; a base held in one file is split by month the
+first time a request matches, once.
 
 Because a request removes every row with its id and nothing else, the final
 ledger does not depend on how requests were split into batches or on their
@@ -17,24 +25,109 @@ order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkledger.functions.dates import business_day, month_start
 from sparkledger.operators.deletion import delete_outcomes, delete_transactions
-from sparkledger.schema import LEDGER_COLUMNS
-from sparkledger.sources.ledger import read_stored, save_ledger
+from sparkledger.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
+from sparkledger.sources.ledger import partitioned_for_storage, read_stored, rebalanced_by_month
 from sparkledger.sources.raw import stream_removals
 from sparkledger.streaming.versions import complete_versions, new_version_path
 
 _PREFIX = "v"
-_MARKER = "ledger/_SUCCESS"
+_MARKER = "layout/_SUCCESS"
+_MONTH_DIR = "month_start="
+# Spark's folder name for rows whose month is unknown (no readable day).
+_UNKNOWN_MONTH = "__HIVE_DEFAULT_PARTITION__"
+# Layout key of a base ledger that is not split by month.
+_WHOLE = "*"
+_LAYOUT_SCHEMA = "month_key string, path string"
 
 
-def current_ledger(spark: SparkSession, base_ledger: str, versions_dir: str) -> DataFrame:
-    """The newest complete version, or the base ledger before any deletion."""
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _month_folders(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """``(month key, folder)`` for each ``month_start=`` folder directly under ``root``."""
+    hpath, fs = _fs(spark, root)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_MONTH_DIR):
+            found.append((name[len(_MONTH_DIR) :], status.getPath().toString()))
+    return sorted(found)
+
+
+def _layout(spark: SparkSession, base_ledger: str, versions_dir: str) -> list[tuple[str, str]]:
+    """The month folders of the current version, or of the base ledger."""
     versions = complete_versions(spark, versions_dir, _PREFIX, _MARKER)
-    if not versions:
+    if versions:
+        table = spark.read.schema(_LAYOUT_SCHEMA).parquet(f"{versions[-1][1]}/layout")
+        # One row per month: bounded by the calendar, safe to bring to the driver.
+        return sorted((r.month_key, r.path) for r in table.collect())
+    return _month_folders(spark, base_ledger) or [(_WHOLE, base_ledger)]
+
+
+def _read(spark: SparkSession, layout: list[tuple[str, str]], base_ledger: str) -> DataFrame:
+    if layout == [(_WHOLE, base_ledger)]:
         return read_stored(spark, base_ledger).select(*LEDGER_COLUMNS)
-    return read_stored(spark, f"{versions[-1][1]}/ledger").select(*LEDGER_COLUMNS)
+    if not layout:
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    paths = [path for _, path in layout]
+    return spark.read.schema(LEDGER_SCHEMA).parquet(*paths).select(*LEDGER_COLUMNS)
+
+
+def current_ledger(spark: SparkSession, base_ledger: str, versions_dir: str) -> DataFrame:
+    """The ledger as of the newest complete version, or the base before any deletion."""
+    return _read(spark, _layout(spark, base_ledger, versions_dir), base_ledger)
+
+
+def _month_key() -> F.Column:
+    return F.coalesce(month_start(business_day("date")).cast("string"), F.lit(_UNKNOWN_MONTH))
+
+
+def apply_batch(
+    spark: SparkSession, requests: DataFrame, batch_id: int, base_ledger: str, versions_dir: str
+) -> None:
+    """Applies one batch of delete requests, writing a new version if any id matches."""
+    layout = _layout(spark, base_ledger, versions_dir)
+    ledger = _read(spark, layout, base_ledger)
+    target = new_version_path(versions_dir, _PREFIX, batch_id)
+    delete_outcomes(ledger, requests).write.mode("errorifexists").parquet(f"{target}/outcomes")
+    found = spark.read.parquet(f"{target}/outcomes").where("found").select("transaction_id")
+    # A batch whose requests name no stored id leaves the ledger as it is.
+    if found.isEmpty():
+        return
+
+    if layout == [(_WHOLE, base_ledger)]:
+        touched = {_WHOLE}
+    else:
+        hit_months = (
+            ledger.join(found, "transaction_id", "left_semi")
+            .select(_month_key().alias("month_key"))
+            .distinct()
+        )
+        # At most one key per month of the calendar.
+        touched = {r.month_key for r in hit_months.collect()}
+    rewrite = [(k, p) for k, p in layout if k in touched]
+    kept = [(k, p) for k, p in layout if k not in touched]
+
+    remaining = delete_transactions(_read(spark, rewrite, base_ledger), found)
+    (
+        rebalanced_by_month(partitioned_for_storage(remaining))
+        .write.mode("errorifexists")
+        .partitionBy("month_start")
+        .parquet(f"{target}/months")
+    )
+    new_layout = sorted(kept + _month_folders(spark, f"{target}/months"))
+    layout_table = spark.createDataFrame(new_layout, _LAYOUT_SCHEMA)
+    layout_table.coalesce(1).write.mode("errorifexists").parquet(f"{target}/layout")
 
 
 def start_stream_deletions(
@@ -46,27 +139,14 @@ def start_stream_deletions(
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Starts the deletion stream over delete-request files in ``source_dir``."""
+    """Starts the deletion stream over delete-request files at ``source_dir``."""
     removals = stream_removals(spark, source_dir, max_files_per_trigger)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        done = complete_versions(session, versions_dir, _PREFIX, _MARKER)
-        previous = [v for v in done if v[0] < batch_id]
-        if previous:
-            ledger = read_stored(session, f"{previous[-1][1]}/ledger").select(*LEDGER_COLUMNS)
-        else:
-            ledger = read_stored(session, base_ledger).select(*LEDGER_COLUMNS)
-        target = new_version_path(versions_dir, _PREFIX, batch_id)
-        delete_outcomes(ledger, batch).write.mode("errorifexists").parquet(f"{target}/outcomes")
-        found = session.read.parquet(f"{target}/outcomes").where("found")
-        # A batch whose requests name no stored id (unknown, repeated or
-        # already deleted) leaves the ledger as it is: no rewrite.
-        if not found.isEmpty():
-            save_ledger(delete_transactions(ledger, found), f"{target}/ledger")
-
-    writer = (
-        removals.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply_batch)
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch.sparkSession, batch, batch_id, base_ledger, versions_dir)
+
+    writer = removals.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        run_batch
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

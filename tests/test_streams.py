@@ -87,3 +87,33 @@ def test_requests_for_unknown_ids_do_not_rewrite(spark, data_root, out_dir):
     assert len(folders) == 1
     assert sorted(os.listdir(os.path.join(versions, folders[0]))) == ["outcomes"]
     assert current_ledger(spark, base, versions).count() == read_stored(spark, base).count()
+
+
+def test_deletions_rewrite_only_touched_months(spark, data_root, out_dir):
+    import datetime as dt
+
+    from helpers import removals_df
+    from sparkledger.sources.ledger import save_ledger
+
+    base = os.path.join(out_dir, "base")
+    save_ledger(read_stored(spark, str(data_root / "odd" / "ledger.parquet")), base)
+    months_before = sorted(p for p in os.listdir(base) if p.startswith("month_start="))
+    victim = (
+        read_stored(spark, base)
+        .where("month_start = date'2024-03-01'")
+        .select("transaction_id")
+        .orderBy("transaction_id")
+        .first()[0]
+    )
+    arriving = os.path.join(out_dir, "requests")
+    versions, checkpoint = os.path.join(out_dir, "versions"), os.path.join(out_dir, "checkpoint")
+    removals_df(spark, [(victim, dt.datetime(2025, 1, 1))]).write.parquet(arriving)
+    start_stream_deletions(spark, arriving, base, versions, checkpoint, available_now=True).awaitTermination()
+
+    (version,) = os.listdir(versions)
+    rewritten = sorted(p for p in os.listdir(os.path.join(versions, version, "months")) if p.startswith("month_start="))
+    assert rewritten == ["month_start=2024-03-01"]
+    got = current_ledger(spark, base, versions)
+    want = read_stored(spark, base).where(F.col("transaction_id") != victim).select(*LEDGER_COLUMNS)
+    assert same_rows(got.collect(), want.collect())
+    assert len(months_before) > 1
