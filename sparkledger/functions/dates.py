@@ -67,8 +67,6 @@ def month_bounds(year: int, month: int) -> tuple[str, str]:
     return f"{year:04d}-{month:02d}-01", f"{year:04d}-{month:02d}-{last:02d}"
 
 
-
-
 # English month names, January first; used by the month labels below.
 MONTH_NAMES = [
     "January", "February", "March", "April", "May", "June",

@@ -65,8 +65,6 @@ def read_stored(spark: SparkSession, path: str | list[str], with_entry_id: bool
     return out
 
 
-
-
 def load_ledger(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every stored row, unchanged, beside its parsed ``day`` and ``created_ts``.
 
@@ -88,8 +86,6 @@ def load_ledger(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
-
-
 def _qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
