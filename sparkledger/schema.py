@@ -62,7 +62,7 @@ REMOVAL_SCHEMA = T.StructType(
     ]
 )
 
-# Standard categories, fixed by the application, in their display order.
+# Standard categories of each type, in their display order.
 EXPENSE_CATEGORIES = [
     "Food & Dining",
     "Transportation",

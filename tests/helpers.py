@@ -45,9 +45,8 @@ def removals_df(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, REMOVAL_SCHEMA)
 
 
-# The sample ledger of the original application's demo: 5 income and 16
-# expense rows from January to March 2025.  Entry times are one second apart
-# in insertion order.
+# A small demo ledger: 5 income and 16 expense rows from January to March
+# 2025.  Entry times are one second apart in insertion order.
 SAMPLE = [
     ("s01", "2025-01-15", "income", "Salary", 5000.0, "Monthly salary"),
     ("s02", "2025-01-20", "income", "Freelance", 1500.0, "Website development project"),
