@@ -1,10 +1,12 @@
 """Everything one screen shows, computed in one job.
 
 The dashboard, the visualizations page and the chart set each need several
-small datasets.  Instead of one query per number, each is built from a
-single aggregate of the ledger (one row per type, category and month), and
-every section is derived from that aggregate, so the ledger is scanned once
-per screen.
+small datasets.  Instead of one query per number, the sections of a screen
+come from one ``GROUPING SETS`` aggregation (all time, each type and
+category, each month), so the ledger is scanned once per screen; only the
+dashboard's latest entries, a top-k over entry time, need a scan of their
+own.  The chart set writes its aggregate once and derives its four datasets
+from that written table.
 """
 
 from __future__ import annotations
