@@ -109,9 +109,13 @@ def income_vs_expenses(ledger: DataFrame) -> DataFrame:
     )
 
 
-def period_totals(ledger: DataFrame, year: int) -> DataFrame:
-    """Income, expenses and net savings of one calendar year; always one row."""
-    t = _totals(year_rows(ledger, year))
+def period_totals(ledger: DataFrame, year: int, include_next_start: bool = False) -> DataFrame:
+    """Income, expenses and net savings of one calendar year; always one row.
+
+    ``include_next_start`` also counts 1 January of the next year (the
+    legacy period rule); every row still counts once.
+    """
+    t = _totals(year_rows(ledger, year, include_next_start))
     return t.select(
         "total_income",
         "total_expenses",
@@ -239,9 +243,11 @@ def custom_category_usage(ledger: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- by period
 
 
-def category_breakdown(ledger: DataFrame, year: int, month: int) -> DataFrame:
+def category_breakdown(
+    ledger: DataFrame, year: int, month: int, include_next_start: bool = False
+) -> DataFrame:
     """One month's total and count per known type and category."""
-    cats = type_category_totals(month_rows(ledger, year, month))
+    cats = type_category_totals(month_rows(ledger, year, month, include_next_start))
     out = cats.select(
         "type", "category", as_money("total_x").alias("total"), "transaction_count"
     )
@@ -276,9 +282,11 @@ def monthly_category_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
-def month_summary(ledger: DataFrame, year: int, month: int) -> DataFrame:
+def month_summary(
+    ledger: DataFrame, year: int, month: int, include_next_start: bool = False
+) -> DataFrame:
     """One calendar month: total, count and mean per stored type and category."""
-    agg = month_rows(ledger, year, month).groupBy("type", "category").agg(
+    agg = month_rows(ledger, year, month, include_next_start).groupBy("type", "category").agg(
         money_sum("amount").alias("total_amount"),
         F.count(F.lit(1)).cast("bigint").alias("transaction_count"),
     )
@@ -299,9 +307,13 @@ def _month_measures() -> list[Column]:
     ]
 
 
-def monthly_breakdown(ledger: DataFrame, year: int) -> DataFrame:
-    """Income, expenses and savings per month of ``year`` that holds any row."""
-    rows = year_rows(ledger, year).withColumn("month", F.month("day").cast("int"))
+def monthly_breakdown(ledger: DataFrame, year: int, include_next_start: bool = False) -> DataFrame:
+    """Income, expenses and savings per month of ``year`` that holds any row.
+
+    With ``include_next_start`` each month also takes the first day of the
+    next, so a row dated on the first of a month counts in two months.
+    """
+    rows = month_buckets(ledger, year, include_next_start)
     agg = rows.groupBy("month").agg(*_month_measures())
     return agg.select(
         F.lit(year).cast("int").alias("year"),
@@ -354,25 +366,38 @@ def yearly_totals(ledger: DataFrame) -> DataFrame:
     ).orderBy("year")
 
 
-def overlapping_month_totals(ledger: DataFrame, year: int) -> DataFrame:
-    """Month totals where each month also includes the first day of the next.
+def month_buckets(ledger: DataFrame, year: int, include_next_start: bool = False) -> DataFrame:
+    """Rows of ``year`` with the ``month`` (1 to 12) they count in.
 
-    A row dated on the first of a month counts in that month and in the one
-    before.  Each row is expanded into at most two month buckets and then
-    aggregated once, which equals twelve separate closed-range queries.
+    Calendar months by default.  With ``include_next_start`` each month also
+    takes the first day of the next, so a row dated on the first of a month
+    appears twice: in its own month and in the one before.  Each row is
+    expanded into at most two buckets, which equals twelve separate
+    closed-range queries in one aggregation.
     """
-    first, last = f"{year:04d}-01-01", f"{year + 1:04d}-01-01"
-    rows = days_between(ledger, first, last)
+    if not include_next_start:
+        return year_rows(ledger, year).withColumn("month", F.month("day").cast("int"))
+    rows = days_between(ledger, f"{year:04d}-01-01", f"{year + 1:04d}-01-01")
     own = F.trunc("day", "month")
     previous = F.when(F.dayofmonth("day") == 1, F.add_months(own, -1))
     buckets = F.filter(F.array(own, previous), lambda b: b.isNotNull() & (F.year(b) == year))
-    exploded = rows.select("type", "amount", F.explode(buckets).alias("bucket"))
-    agg = exploded.groupBy("bucket").agg(
+    exploded = rows.withColumn("bucket", F.explode(buckets))
+    return exploded.withColumn("month", F.month("bucket").cast("int")).drop("bucket")
+
+
+def overlapping_month_totals(ledger: DataFrame, year: int) -> DataFrame:
+    """Month totals where each month also includes the first day of the next.
+
+    A row dated on the first of a month counts in that month and in the one
+    before; months without rows are left out.
+    """
+    rows = month_buckets(ledger, year, include_next_start=True)
+    agg = rows.groupBy("month").agg(
         *_month_measures(), F.count(F.lit(1)).cast("bigint").alias("transaction_count")
     )
     return agg.select(
         F.lit(year).cast("int").alias("year"),
-        F.month("bucket").cast("int").alias("month"),
+        "month",
         "income",
         "expenses",
         "transaction_count",

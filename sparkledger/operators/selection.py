@@ -66,32 +66,47 @@ def filter_date_range(ledger: DataFrame, start: str, end: str) -> DataFrame:
     return days_between(ledger, start, end).select(*LEDGER_COLUMNS)
 
 
-def month_rows(ledger: DataFrame, year: int, month: int) -> DataFrame:
+def _next_month_start(year: int, month: int) -> str:
+    return f"{year + month // 12:04d}-{month % 12 + 1:02d}-01"
+
+
+def month_rows(
+    ledger: DataFrame, year: int, month: int, include_next_start: bool = False
+) -> DataFrame:
     """One calendar month's rows, with ``day``.
 
-    The month ends on its last day; the first of the next month is outside.
+    The month ends on its last day; the first of the next month is outside,
+    unless ``include_next_start`` asks for the legacy period rule in which a
+    month also takes the first day of the next (December the first of
+    January).
     """
     start, end = month_bounds(year, month)
+    if include_next_start:
+        return days_between(ledger, start, _next_month_start(year, month))
     padded, unpadded = f"{year:04d}-{month:02d}-", f"{year:04d}-{month}-"
     rows = days_between(ledger, start, end)
     # Prefix tests push down to Parquet as string-starts-with filters.
     return rows.where(F.col("date").startswith(padded) | F.col("date").startswith(unpadded))
 
 
-def filter_month(ledger: DataFrame, year: int, month: int) -> DataFrame:
+def filter_month(
+    ledger: DataFrame, year: int, month: int, include_next_start: bool = False
+) -> DataFrame:
     """One calendar month's rows, any type, seven stored columns."""
-    return month_rows(ledger, year, month).select(*LEDGER_COLUMNS)
+    return month_rows(ledger, year, month, include_next_start).select(*LEDGER_COLUMNS)
 
 
-def year_rows(ledger: DataFrame, year: int) -> DataFrame:
-    """One calendar year's rows, with ``day``."""
+def year_rows(ledger: DataFrame, year: int, include_next_start: bool = False) -> DataFrame:
+    """One calendar year's rows, with ``day``; optionally also 1 January of the next."""
     start, end = year_bounds(year)
+    if include_next_start:
+        return days_between(ledger, start, f"{year + 1:04d}-01-01")
     return days_between(ledger, start, end).where(F.col("date").startswith(f"{year:04d}-"))
 
 
-def filter_year(ledger: DataFrame, year: int) -> DataFrame:
+def filter_year(ledger: DataFrame, year: int, include_next_start: bool = False) -> DataFrame:
     """One calendar year's rows, any type, seven stored columns."""
-    return year_rows(ledger, year).select(*LEDGER_COLUMNS)
+    return year_rows(ledger, year, include_next_start).select(*LEDGER_COLUMNS)
 
 
 def _blank(value: str | None) -> bool:

@@ -195,3 +195,17 @@ def test_screens_on_sample(sample):
         "s21",
         "s20",
     ]
+
+
+def test_next_start_rule_at_boundaries(boundary):
+    got = {
+        r.month: (r.income, r.expenses)
+        for r in metrics.monthly_breakdown(boundary, 2025, include_next_start=True).collect()
+    }
+    assert got == {1: (1000, 140), 2: (0, 40), 3: (50, 0), 4: (50, 80), 12: (0, 7)}
+    year = metrics.period_totals(boundary, 2025, include_next_start=True).first()
+    assert (year.total_income, year.total_expenses) == (1050, 227)
+    january = reports.monthly_report(boundary, 2025, 1, include_next_start=True).collect()
+    assert january[0].total_expenses == 140
+    december = selection.filter_month(boundary, 2025, 12, include_next_start=True).collect()
+    assert [r.transaction_id for r in december] == ["b7"]
