@@ -158,3 +158,37 @@ def test_json_export_round_trip(spark, awkward, out_dir):
     assert by_id["a4"]["description"] == 'comma, "quote" and \\ slash'
     assert by_id["a5"]["description"] == "two\nlines" and by_id["a5"]["category"] == "Café ☕"
     assert by_id["a4"]["amount"] == 4818046.44
+
+
+def test_monthly_summary_export_file(spark, out_dir):
+    from pyspark.sql import types as T
+
+    ledger = sample_ledger(spark)
+    dest = os.path.join(out_dir, "summary")
+    exports.export_monthly_summary(ledger, 2025, 3, dest)
+    header = open(_parts(dest)[0], encoding="utf-8").readline().strip()
+    assert header == "type,category,total_amount,transaction_count,average_amount"
+    schema = T.StructType(
+        [
+            T.StructField("type", T.StringType()),
+            T.StructField("category", T.StringType()),
+            T.StructField("total_amount", T.DoubleType()),
+            T.StructField("transaction_count", T.LongType()),
+            T.StructField("average_amount", T.DoubleType()),
+        ]
+    )
+    back = {(r.type, r.category): r.total_amount for r in exports.read_csv_export(spark, dest, schema).collect()}
+    assert back[("expense", "Travel")] == 800 and back[("income", "Salary")] == 5000
+    empty = os.path.join(out_dir, "empty-summary")
+    assert exports.export_monthly_summary(ledger, 2019, 1, empty).count() == 0
+    assert not os.path.exists(empty)
+
+
+def test_date_range_export_file(spark, awkward, out_dir):
+    dest = os.path.join(out_dir, "range")
+    exports.export_date_range(awkward, "2025-03-01", "2025-03-04", dest)
+    back = exports.read_csv_export(spark, dest, LEDGER_SCHEMA).collect()
+    assert sorted(r.transaction_id for r in back) == ["a1", "a2", "a3", "a4"]
+    lines = "".join(open(p, encoding="utf-8").read() for p in _parts(dest)).splitlines()
+    assert lines[0].startswith("transaction_id,")
+    assert [line.split(",")[0] for line in lines[1:4]] == ["a4", "a3", "a2"]
