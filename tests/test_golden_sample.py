@@ -209,3 +209,24 @@ def test_next_start_rule_at_boundaries(boundary):
     assert january[0].total_expenses == 140
     december = selection.filter_month(boundary, 2025, 12, include_next_start=True).collect()
     assert [r.transaction_id for r in december] == ["b7"]
+
+
+def test_filter_options_add_unused_standard_names(sample):
+    names = [r.category for r in metrics.category_filter_options(sample).collect()]
+    assert names == sorted(names)
+    assert "Business" in names and "Other Expenses" in names  # standard, not in the sample
+    assert len(names) == len(set(names)) == 16  # the sample uses only standard names
+
+
+def test_categories_are_exact_text(spark):
+    from helpers import ledger_df
+
+    # Made-up rows: one accent composed, one decomposed, one padded, one cased.
+    rows = [
+        (f"u{n}", "2025-01-01", "expense", c, 1.0, None, "2025-01-01 00:00:00")
+        for n, c in enumerate(["Café", "Café", " Groceries", "groceries", "Groceries"])
+    ]
+    ledger = ledger_df(spark, rows)
+    assert metrics.used_categories(ledger).count() == 5
+    custom = {r.category for r in metrics.custom_category_usage(ledger).collect()}
+    assert custom == {"Café", "Café", " Groceries", "groceries"}
