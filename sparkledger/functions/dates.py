@@ -8,6 +8,8 @@ reports agree on which rows fall in which period.
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,8 +63,6 @@ def month_bounds(year: int, month: int) -> tuple[str, str]:
     """First and last day of a calendar month, as ISO text."""
     if not 1 <= month <= 12:
         raise ValueError(f"month must be 1 to 12, not {month}")
-    import calendar
-
     last = calendar.monthrange(year, month)[1]
     return f"{year:04d}-{month:02d}-01", f"{year:04d}-{month:02d}-{last:02d}"
 
