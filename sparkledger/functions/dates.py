@@ -14,10 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Four-digit year, one- or two-digit month and day, nothing around them.
-_LOOSE_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_LOOSE_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Four-digit year, two-digit month and day.
-_STRICT_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_ENTRY_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_STRICT_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ENTRY_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

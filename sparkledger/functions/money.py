@@ -4,7 +4,8 @@ Amounts are stored as doubles.  Summing doubles gives a result that depends
 on the order in which partitions are combined, so totals are summed as exact
 decimals and only the final figure is turned back into a double.  Every
 report built on these sums is therefore reproducible run to run and matches
-any other engine that sums exactly.
+any other engine that sums exactly.  Amounts that this decimal can't hold
+unchanged (beyond 18 digits or 6 decimals, or not finite) are summed as doubles.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact form of a stored amount: 24 integer digits, 6 decimals.
-EXACT_MONEY = "decimal(30,6)"
+# Exact form of an ordinary amount: 18 integer digits, 6 decimals.
+EXACT_MONEY = "decimal(24,6)"
 # Money as entered and stored by ingestion: 16 integer digits, cents.
 CENTS = "decimal(18,2)"
 
 # Optional sign, ASCII digits, optional fraction, optional exponent.
-_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,20 +27,24 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_sum(amount: Column | str = "amount", when: Column | None = None) -> Column:
-    """Exact decimal sum of an amount column; null when nothing is summed.
+    """Sum of an amount column as a double; null when nothing is summed.
 
     ``when`` restricts the rows summed, so several conditional totals can
-    share one aggregation pass.  Amounts that are not finite numbers cannot
-    be money and are left out (the quality audit counts them).
+    share one aggregation pass.  Every amount counts: those that fit the exact
+    form are summed exactly, the others as doubles beside them.
     """
     a = _col(amount)
     if when is not None:
         a = F.when(when, a)
-    return F.sum(a.try_cast(EXACT_MONEY))
+    exact = a.try_cast(EXACT_MONEY)
+    fits = F.coalesce(exact.cast("double") == a, F.lit(False))
+    ordinary = F.sum(F.when(fits, exact)).cast("double")
+    others = F.sum(F.when(~fits, a))
+    return F.coalesce(ordinary + others, ordinary, others)
 
 
 def as_money(total: Column | str) -> Column:
-    """An exact total as a double, 0 when there was nothing to sum."""
+    """A total as a double, 0 when there was nothing to sum."""
     return F.coalesce(_col(total).cast("double"), F.lit(0.0))
 
 
@@ -70,14 +75,25 @@ def parse_amount(text: Column | str) -> Column:
     are kept; validation decides about them.
     """
     t = _col(text)
-    rounded = t.try_cast("decimal(38,2)")
-    return F.when(t.rlike(_NUMERAL), rounded.try_cast(CENTS))
+    # A numeral can have an exponent far beyond any decimal; its size is read as a double first.
+    size = F.abs(t.try_cast("double"))
+    return F.when(
+        t.rlike(_NUMERAL),
+        F.when(size < 0.004, F.lit(0).cast(CENTS)).when(
+            size < 1e17, t.try_cast("decimal(38,2)").try_cast(CENTS)
+        ),
+    )
+
+
+def _rounded_text(number: Column, places: int) -> Column:
+    """A number rounded half to even once; its own text beyond 38 digits."""
+    rounded = F.bround(number, places)
+    return F.coalesce(rounded.try_cast(f"decimal(38,{places})").cast("string"), rounded.cast("string"))
 
 
 def money_text(amount: Column | str) -> Column:
     """Amount rounded half to even to cents, as plain text (``1234.50``)."""
-    exact = _col(amount).try_cast(EXACT_MONEY)
-    return F.bround(exact, 2).cast("decimal(32,2)").cast("string")
+    return _rounded_text(_col(amount).cast("double"), 2)
 
 
 def money_label(amount: Column | str) -> Column:
@@ -89,8 +105,7 @@ def money_label(amount: Column | str) -> Column:
 
 def percent_label(pct: Column | str) -> Column:
     """A percentage rounded half to even to one decimal, then ``%`` (``40.4%``)."""
-    p = _col(pct).try_cast(EXACT_MONEY)
-    return F.concat(F.bround(p, 1).cast("decimal(32,1)").cast("string"), F.lit("%"))
+    return F.concat(_rounded_text(_col(pct).cast("double"), 1), F.lit("%"))
 
 
 def signed_amount(amount: Column | str = "amount", type_: Column | str = "type") -> Column:

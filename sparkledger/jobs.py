@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkledger.operators import deletion, ingest, metrics, quality, selection
-from sparkledger.plans import ingestion, pages, reports
+from sparkledger.plans import ingestion, pages, reports, store
 from sparkledger.session import fresh_folder
 from sparkledger.sources import exports
 from sparkledger.sources.ledger import load_ledger as _load_ledger
@@ -231,6 +231,11 @@ def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.yearly_totals(stored_ledger(spark, data_dir))
 
 
+def balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's income, expenses and closing balance."""
+    return metrics.balance_history(stored_ledger(spark, data_dir))
+
+
 def overlapping_month_totals(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Month totals where each month also takes the first day of the next."""
     return metrics.overlapping_month_totals(stored_ledger(spark, data_dir), year)
@@ -272,6 +277,18 @@ def yearly_report(spark: SparkSession, data_dir: str, year: int = 2024) -> DataF
     return reports.yearly_report(stored_ledger(spark, data_dir), year)
 
 
+def yearly_report_legacy(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """One year's report in which each period also takes the first day after it."""
+    return reports.yearly_report(stored_ledger(spark, data_dir), year, include_next_start=True)
+
+
+def monthly_reports_range(
+    spark: SparkSession, data_dir: str, first: tuple[int, int] = (2024, 7), last: tuple[int, int] = (2025, 6)
+) -> DataFrame:
+    """The report of every calendar month of a statement period."""
+    return reports.monthly_reports_range(stored_ledger(spark, data_dir), first, last)
+
+
 def yearly_reports_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar year's totals and largest expense categories."""
     return reports.yearly_reports_all(stored_ledger(spark, data_dir))
@@ -434,6 +451,21 @@ def delete_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deletion.delete_outcomes(stored_ledger(spark, data_dir), _removals(spark, data_dir))
 
 
+def update_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Applies deletions and new entries to the one stored ledger; returns it.
+
+    The first run starts the store from the ledger and the rows that earlier
+    ingestion has booked.
+    """
+    root = out_dir or fresh_folder(spark, "store")
+    if store.current_version(spark, root):
+        ledger = store.current_ledger(spark, root)
+    else:
+        parts = [read_stored(spark, f"{data_dir.rstrip('/')}/{name}.parquet", True) for name in ("ledger", "booked")]
+        ledger = parts[0].unionByName(parts[1]).select(*store.STORED_COLUMNS)
+    return store.update_ledger(root, ledger, _entries(spark, data_dir), _removals(spark, data_dir))
+
+
 # ------------------------------------------------------------- streams
 
 

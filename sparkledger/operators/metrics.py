@@ -351,6 +351,21 @@ def monthly_trend(ledger: DataFrame, year: int) -> DataFrame:
     )
 
 
+def balance_history(ledger: DataFrame) -> DataFrame:
+    """Each day's income and expenses, with the balance at the end of that day.
+
+    The running total passes over one row per day of the calendar.
+    """
+    days = with_day(ledger).where(F.col("day").isNotNull() & _known_type()).groupBy("day").agg(
+        money_sum("amount", _is_income()).alias("income"),
+        money_sum("amount", _is_expense()).alias("expenses"),
+    )
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn(
+        "balance", F.sum("income").over(until) - F.sum("expenses").over(until)
+    ).orderBy("day")
+
+
 def yearly_totals(ledger: DataFrame) -> DataFrame:
     """Each calendar year's totals and savings rate, every row counted once."""
     agg = dated_rows(ledger).groupBy("year").agg(

@@ -14,7 +14,7 @@ from sparkledger.functions.dates import business_day
 from sparkledger.schema import LEDGER_COLUMNS, TRANSACTION_TYPES
 from sparkledger.sources.catalog import is_standard
 
-_PADDED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_PADDED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _id_hash() -> F.Column:
@@ -75,8 +75,7 @@ def _not_positive() -> F.Column:
 def _sub_cent() -> F.Column:
     a = F.col("amount")
     finite = ~(F.isnan(a) | (F.abs(a) == F.lit(float("inf"))))
-    exact = a.try_cast("decimal(38,10)")
-    return F.coalesce(finite & (a > 0) & (exact != F.round(exact, 2)), F.lit(False))
+    return F.coalesce(finite & (a > 0) & (a != F.round(a, 2)), F.lit(False))
 
 
 def ledger_quality_audit(ledger: DataFrame) -> DataFrame:

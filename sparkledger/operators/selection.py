@@ -43,9 +43,10 @@ def with_day(ledger: DataFrame) -> DataFrame:
 def _text_prefilter(first: dt.date, last: dt.date) -> Column:
     # Any text that parses to a day in [first, last] starts with a four-digit
     # year in [first.year, last.year]; string bounds on it reach the scan.
-    return (F.col("date") >= F.lit(f"{first.year:04d}")) & (
-        F.col("date") < F.lit(f"{last.year + 1:04d}")
-    )
+    after = F.col("date") >= F.lit(f"{first.year:04d}")
+    if last.year == dt.MAXYEAR:
+        return after
+    return after & (F.col("date") < F.lit(f"{last.year + 1:04d}"))
 
 
 def days_between(ledger: DataFrame, start: str, end: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkledger.functions.dates import business_day, short_month_name
-from sparkledger.functions.money import EXACT_MONEY, as_money, exact_sum, savings_rate
+from sparkledger.functions.money import as_money, exact_sum, savings_rate
 from sparkledger.operators.selection import ranked_top
 from sparkledger.plans.sections import grouping_id, real_rows, with_neutral_row
 from sparkledger.schema import EXPENSE, INCOME
@@ -61,11 +61,11 @@ def dashboard_refresh(ledger: DataFrame, recent: int = 10) -> DataFrame:
     """
     keys = ["type", "category"]
     whole, by_cat = grouping_id(keys, []), grouping_id(keys, keys)
-    rows = ledger.select("type", "category", F.col("amount").try_cast(EXACT_MONEY).alias("amount_x"))
+    rows = ledger.select("type", "category", "amount")
     g = with_neutral_row(rows).groupingSets([[], keys], *keys).agg(
         F.grouping_id().alias("gid"),
-        _income_x("amount_x").alias("income_x"),
-        _expense_x("amount_x").alias("expense_x"),
+        exact_sum("amount", F.col("type") == INCOME).alias("income_x"),
+        exact_sum("amount", F.col("type") == EXPENSE).alias("expense_x"),
         real_rows().alias("n"),
     )
     gid = F.col("gid")
@@ -120,14 +120,14 @@ def visualizations_refresh(ledger: DataFrame, year: int, top: int = 5) -> DataFr
         "type",
         "category",
         F.when(F.year(day) == year, F.month(day)).cast("int").alias("year_month"),
-        F.col("amount").try_cast(EXACT_MONEY).alias("amount_x"),
+        "amount",
     )
     g = with_neutral_row(rows).groupingSets(
         [[], ["type", "category"], ["year_month"]], *keys
     ).agg(
         F.grouping_id().alias("gid"),
-        _income_x("amount_x").alias("income_x"),
-        _expense_x("amount_x").alias("expense_x"),
+        exact_sum("amount", F.col("type") == INCOME).alias("income_x"),
+        exact_sum("amount", F.col("type") == EXPENSE).alias("expense_x"),
     )
     gid = F.col("gid")
     g = g.where(

@@ -2,9 +2,9 @@
 
 Jobs that store data (exports, saved ledgers, ingestion batches, stream
 checkpoints) write under the session's shared work folder: the folder the
-cluster names in ``spark.checkpoint.dir``.  When that setting is absent,
-the SQL warehouse folder is used, which on a cluster is shared storage as
-well.  Every run takes a fresh sub-folder, so no job ever writes over
+cluster names in ``spark.checkpoint.dir``.  Only a session in local mode, where
+all tasks share one disk, may leave it unset; the SQL warehouse folder is used
+then.  Every run takes a fresh sub-folder, so no job ever writes over
 another's files.
 """
 
@@ -21,8 +21,10 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
-    if not root:
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
         root = spark.conf.get("spark.sql.warehouse.dir")
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 

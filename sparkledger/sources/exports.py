@@ -45,12 +45,14 @@ READ_BACK_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
 def number_text(c: Column | str) -> Column:
     """A double as the shortest plain decimal that reads back to it (``450.0``).
 
-    No exponent notation, at least one digit after the point.
+    At least one digit after the point.  A number too large or too fine for
+    plain notation keeps the double's own text, with an exponent.
     """
     c = F.col(c) if isinstance(c, str) else c
     digits = c.try_cast("decimal(38,17)").cast("string")
     trimmed = F.regexp_replace(digits, r"0+$", "")
-    return F.regexp_replace(trimmed, r"\.$", ".0")
+    plain = F.regexp_replace(trimmed, r"\.$", ".0")
+    return F.when(plain.try_cast("double") == c, plain).otherwise(c.cast("string"))
 
 
 def _csv_ready(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkledger.functions.dates import business_day, entry_time, month_start
 from sparkledger.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, STORED_LEDGER_SCHEMA
@@ -141,12 +142,14 @@ def save_ledger(ledger: DataFrame, dest: str) -> DataFrame:
     ``dest`` must be a new location, never one that holds a file the plan
     reads: overwriting the input of a running plan deletes the data before
     it is read.  An empty ledger is stored as an empty copy, so that a
-    deletion of the last row lasts.
+    deletion of the last row lasts.  The ``entry_id`` of rows that came from
+    submissions is stored too, so that later ingestion knows them.
     """
     spark = ledger.sparkSession
     if writes_over_input(ledger, dest):
         raise ValueError(f"refusing to write the ledger over its own input: {dest}")
-    rows = partitioned_for_storage(ledger)
+    extra = ("entry_id",) if "entry_id" in ledger.columns else ()
+    rows = partitioned_for_storage(ledger, extra)
     (
         rebalanced_by_month(rows)
         .write.mode("errorifexists")
@@ -154,8 +157,9 @@ def save_ledger(ledger: DataFrame, dest: str) -> DataFrame:
         .parquet(dest)
     )
     if path_is_empty(spark, dest):
-        return spark.createDataFrame([], rows.schema)
-    saved = spark.read.schema(LEDGER_SCHEMA).parquet(dest)
+        return spark.createDataFrame([], rows.schema).select("month_start", *LEDGER_COLUMNS)
+    month = T.StructField("month_start", T.DateType())
+    saved = spark.read.schema(T.StructType([*LEDGER_SCHEMA.fields, month])).parquet(dest)
     return saved.select("month_start", *LEDGER_COLUMNS)
 
 

@@ -45,30 +45,19 @@ def removals_df(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, REMOVAL_SCHEMA)
 
 
-# A small demo ledger: 5 income and 16 expense rows from January to March
-# 2025.  Entry times are one second apart in insertion order.
+# A made-up ledger of one spring: 3 income and 8 expense rows, in entry order.
 SAMPLE = [
-    ("s01", "2025-01-15", "income", "Salary", 5000.0, "Monthly salary"),
-    ("s02", "2025-01-20", "income", "Freelance", 1500.0, "Website development project"),
-    ("s03", "2025-02-15", "income", "Salary", 5000.0, "Monthly salary"),
-    ("s04", "2025-02-25", "income", "Investment", 200.0, "Stock dividends"),
-    ("s05", "2025-03-15", "income", "Salary", 5000.0, "Monthly salary"),
-    ("s06", "2025-01-05", "expense", "Food & Dining", 450.0, "Groceries and restaurants"),
-    ("s07", "2025-01-08", "expense", "Transportation", 150.0, "Gas and public transport"),
-    ("s08", "2025-01-10", "expense", "Bills & Utilities", 300.0, "Electric and internet"),
-    ("s09", "2025-01-12", "expense", "Shopping", 200.0, "New clothes"),
-    ("s10", "2025-01-18", "expense", "Entertainment", 100.0, "Movie tickets and streaming"),
-    ("s11", "2025-01-22", "expense", "Healthcare", 80.0, "Pharmacy"),
-    ("s12", "2025-02-05", "expense", "Food & Dining", 480.0, "Groceries and restaurants"),
-    ("s13", "2025-02-08", "expense", "Transportation", 160.0, "Gas and public transport"),
-    ("s14", "2025-02-10", "expense", "Bills & Utilities", 310.0, "Electric and internet"),
-    ("s15", "2025-02-14", "expense", "Entertainment", 120.0, "Concert tickets"),
-    ("s16", "2025-02-20", "expense", "Education", 500.0, "Online course"),
-    ("s17", "2025-03-05", "expense", "Food & Dining", 500.0, "Groceries and restaurants"),
-    ("s18", "2025-03-08", "expense", "Transportation", 140.0, "Gas and public transport"),
-    ("s19", "2025-03-10", "expense", "Bills & Utilities", 290.0, "Electric and internet"),
-    ("s20", "2025-03-15", "expense", "Travel", 800.0, "Weekend trip"),
-    ("s21", "2025-03-18", "expense", "Shopping", 250.0, "Electronics"),
+    ("s01", "2023-04-03", "income", "Business", 2400.0, "April invoices"),
+    ("s02", "2023-04-06", "expense", "Education", 320.0, "Pottery course"),
+    ("s03", "2023-04-19", "expense", "Groceries", 85.5, "Market, vegetables"),
+    ("s04", "2023-04-28", "expense", "Travel", 640.0, "Ferry and cabin"),
+    ("s05", "2023-05-02", "income", "Gift", 150.0, "From aunt"),
+    ("s06", "2023-05-11", "expense", "Groceries", 64.5, "Market, bread"),
+    ("s07", "2023-05-30", "expense", "Healthcare", 210.0, "New glasses"),
+    ("s08", "2023-06-01", "income", "Business", 1800.0, "June invoices"),
+    ("s09", "2023-06-09", "expense", "Groceries", 90.0, "Market, fish"),
+    ("s10", "2023-06-09", "expense", "Pets & Garden", 210.0, "Vet, vaccination"),
+    ("s11", "2023-06-21", "expense", "Travel", 160.0, "Night train"),
 ]
 
 # Rows on both sides of month and year boundaries.

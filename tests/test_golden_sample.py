@@ -1,4 +1,4 @@
-"""Known answers on the demo ledger and on a ledger of boundary dates."""
+"""Known answers on a small ledger and on a ledger of boundary dates."""
 
 from __future__ import annotations
 
@@ -20,37 +20,34 @@ def boundary(spark):
 
 
 def test_month_totals(sample):
-    for month, income, expenses in [(1, 6500, 1280), (2, 5200, 1570), (3, 5000, 1980)]:
-        rows = reports.monthly_report(sample, 2025, month).collect()
+    for month, income, expenses in [(4, 2400, 1045.5), (5, 150, 274.5), (6, 1800, 460)]:
+        rows = reports.monthly_report(sample, 2023, month).collect()
         assert rows[0]["total_income"] == income
         assert rows[0]["total_expenses"] == expenses
         assert rows[0]["net_savings"] == income - expenses
 
 
 def test_year_totals_and_rate(sample):
-    row = metrics.period_totals(sample, 2025).first()
-    assert (row.total_income, row.total_expenses, row.net_savings) == (16700, 4830, 11870)
+    row = metrics.period_totals(sample, 2023).first()
+    assert (row.total_income, row.total_expenses, row.net_savings) == (4350, 1780, 2570)
     rate = metrics.yearly_totals(sample).first().savings_rate
-    assert round(rate, 1) == 71.1
+    assert round(rate, 1) == 59.1
 
 
 def test_expenses_by_category_order(sample):
     got = [(r.category, r.total) for r in metrics.expenses_by_category(sample).collect()]
     assert got == [
-        ("Food & Dining", 1430),
-        ("Bills & Utilities", 900),
         ("Travel", 800),
-        ("Education", 500),
-        ("Shopping", 450),
-        ("Transportation", 450),
-        ("Entertainment", 220),
-        ("Healthcare", 80),
+        ("Education", 320),
+        ("Groceries", 240),
+        ("Healthcare", 210),
+        ("Pets & Garden", 210),
     ]
 
 
-def test_top_five_breaks_ties_by_name(sample):
-    got = [r.category for r in metrics.top_expense_categories(sample, 5).collect()]
-    assert got == ["Food & Dining", "Bills & Utilities", "Travel", "Education", "Shopping"]
+def test_top_four_breaks_ties_by_name(sample):
+    got = [r.category for r in metrics.top_expense_categories(sample, 4).collect()]
+    assert got == ["Travel", "Education", "Groceries", "Healthcare"]
 
 
 def test_income_side_of_comparison(sample):
@@ -59,48 +56,46 @@ def test_income_side_of_comparison(sample):
         for r in metrics.category_comparison(sample).collect()
         if r.type == "income"
     }
-    assert got == {("Salary", 15000), ("Freelance", 1500), ("Investment", 200)}
+    assert got == {("Business", 4200), ("Gift", 150)}
 
 
-def test_march_expense_shares(sample):
-    rows = reports.monthly_report(sample, 2025, 3).collect()
+def test_june_expense_shares(sample):
+    rows = reports.monthly_report(sample, 2023, 6).collect()
     got = [(r.category, r.total, round(r.pct_of_total, 1)) for r in rows if r.type == "expense"]
     assert got == [
-        ("Travel", 800, 40.4),
-        ("Food & Dining", 500, 25.3),
-        ("Bills & Utilities", 290, 14.6),
-        ("Shopping", 250, 12.6),
-        ("Transportation", 140, 7.1),
+        ("Pets & Garden", 210, 45.7),
+        ("Travel", 160, 34.8),
+        ("Groceries", 90, 19.6),
     ]
 
 
 def test_category_statistics(sample):
-    row = metrics.category_stats(sample).where("category = 'Food & Dining'").first()
+    row = metrics.category_stats(sample).where("category = 'Groceries'").first()
     assert row.transaction_count == 3
-    assert row.total_amount == 1430
-    assert round(row.average_amount, 2) == 476.67
-    assert (row.max_amount, row.min_amount) == (500, 450)
+    assert row.total_amount == 240
+    assert row.average_amount == 80
+    assert (row.max_amount, row.min_amount) == (90, 64.5)
 
 
 def test_row_counts_of_listings(sample):
-    assert metrics.used_categories(sample).count() == 11
-    assert metrics.monthly_breakdown(sample, 2025).count() == 3
-    assert metrics.monthly_trend(sample, 2025).count() == 12
+    assert metrics.used_categories(sample).count() == 7
+    assert metrics.monthly_breakdown(sample, 2023).count() == 3
+    assert metrics.monthly_trend(sample, 2023).count() == 12
 
 
 def test_list_newest_business_day_first(sample):
-    ids = [r.transaction_id for r in selection.list_transactions(sample, limit=10).collect()]
-    assert ids == ["s21", "s20", "s05", "s19", "s18", "s17", "s04", "s16", "s03", "s15"]
+    ids = [r.transaction_id for r in selection.list_transactions(sample, limit=5).collect()]
+    assert ids == ["s11", "s10", "s09", "s08", "s07"]
 
 
 def test_recent_by_entry_time(sample):
     ids = [r.id for r in selection.recent_transactions(sample).collect()]
-    assert ids == [f"s{n:02d}" for n in range(21, 11, -1)]
+    assert ids == [f"s{n:02d}" for n in range(11, 1, -1)]
 
 
 @pytest.mark.parametrize(
     "keyword, count",
-    [("Groceries", 3), ("groceries", 0), ("tickets", 2), ("Sal", 3), ("&", 6), ("%", 0), ("", 21)],
+    [("Market", 3), ("market", 0), ("invoices", 2), ("Gro", 3), (",", 4), ("%", 0), ("", 11)],
 )
 def test_search_counts(sample, keyword, count):
     assert selection.search_transactions(sample, keyword).count() == count
@@ -164,9 +159,9 @@ def test_empty_ledger_totals(spark, sample):
 
 
 def test_range_report_with_income_only(sample):
-    rows = reports.range_report(sample, "2025-01-15", "2025-01-15").collect()
+    rows = reports.range_report(sample, "2023-05-02", "2023-05-02").collect()
     assert len(rows) == 1
-    assert (rows[0].total_income, rows[0].total_expenses) == (5000, 0)
+    assert (rows[0].total_income, rows[0].total_expenses) == (150, 0)
 
 
 def test_empty_screens(sample):
@@ -184,16 +179,16 @@ def test_empty_screens(sample):
 def test_screens_on_sample(sample):
     from sparkledger.plans import pages
 
-    vis = pages.visualizations_refresh(sample, 2025).collect()
+    vis = pages.visualizations_refresh(sample, 2023).collect()
     top5 = [r.category for r in sorted((r for r in vis if r.section == "top5"), key=lambda r: r.rank)]
-    assert top5 == ["Food & Dining", "Bills & Utilities", "Travel", "Education", "Shopping"]
-    assert sorted(r.month for r in vis if r.section == "months") == [1, 2, 3]
+    assert top5 == ["Travel", "Education", "Groceries", "Healthcare", "Pets & Garden"]
+    assert sorted(r.month for r in vis if r.section == "months") == [4, 5, 6]
     dash = pages.dashboard_refresh(sample).collect()
     stats = [r for r in dash if r.section == "stats"][0]
-    assert (stats.total_income, stats.total_expenses, stats.transaction_count) == (16700, 4830, 21)
+    assert (stats.total_income, stats.total_expenses, stats.transaction_count) == (4350, 1780, 11)
     assert [r.id for r in sorted((r for r in dash if r.section == "recent"), key=lambda r: r.rank)][:2] == [
-        "s21",
-        "s20",
+        "s11",
+        "s10",
     ]
 
 
@@ -215,7 +210,7 @@ def test_filter_options_add_unused_standard_names(sample):
     names = [r.category for r in metrics.category_filter_options(sample).collect()]
     assert names == sorted(names)
     assert "Business" in names and "Other Expenses" in names  # standard, not in the sample
-    assert len(names) == len(set(names)) == 16  # the sample uses only standard names
+    assert len(names) == len(set(names)) == 17  # 16 standard names and one more
 
 
 def test_categories_are_exact_text(spark):
@@ -230,3 +225,90 @@ def test_categories_are_exact_text(spark):
     assert metrics.used_categories(ledger).count() == 5
     custom = {r.category for r in metrics.custom_category_usage(ledger).collect()}
     assert custom == {"Café", "Café", " Groceries", "groceries"}
+
+
+def test_balance_and_savings(sample):
+    assert metrics.balance(sample).first().balance == 2570
+    row = metrics.savings_overview(sample).first()
+    assert (row.total_income, row.total_expenses, row.net_savings) == (4350, 1780, 2570)
+    assert round(row.savings_rate, 2) == 59.08
+
+
+def test_share_of_all_time_expenses(sample):
+    rows = {r.category: r for r in metrics.category_share(sample).collect() if r.type == "expense"}
+    assert round(rows["Travel"].pct_of_total, 2) == 44.94
+    assert "44.9%" in tuple(rows["Travel"])
+
+
+def test_selections_by_period_and_kind(sample):
+    def ids(rows):
+        return sorted(r.transaction_id for r in rows.collect())
+
+    assert ids(selection.filter_date_range(sample, "2023-04-28", "2023-05-11")) == ["s04", "s05", "s06"]
+    assert ids(selection.filter_transactions(sample, "expense", "Travel")) == ["s04", "s11"]
+    assert len(ids(selection.filter_year(sample, 2023))) == 11
+    assert ids(selection.filter_year(sample, 2024)) == []
+
+
+def test_a_range_may_end_in_the_last_year(sample):
+    assert selection.filter_date_range(sample, "2023-06-01", "9999-12-31").count() == 4
+
+
+def test_year_report_sections(sample):
+    rows = reports.yearly_report(sample, 2023).collect()
+    totals = next(r for r in rows if r.section == "totals")
+    assert (totals.income, totals.expenses, totals.net) == (4350, 1780, 2570)
+    months = {r.month: (r.income, r.expenses) for r in rows if r.section == "month"}
+    assert months == {4: (2400, 1045.5), 5: (150, 274.5), 6: (1800, 460)}
+    top = sorted((r.rank, r.category, r.total) for r in rows if r.section == "top_expenses")
+    assert top[0] == (1, "Travel", 800) and top[3:] == [(4, "Healthcare", 210), (5, "Pets & Garden", 210)]
+    assert [tuple(r)[:4] for r in reports.yearly_reports_all(sample).collect()][0] == (2023, 1, "Travel", 800)
+    first = metrics.top_yearly_expenses(sample, 2023).collect()[0]
+    assert first.category == "Travel" and round(first.pct_of_total, 2) == 44.94
+
+
+def test_legacy_year_report_overlaps_months_only(boundary):
+    rows = reports.yearly_report(boundary, 2025, include_next_start=True).collect()
+    months = {r.month: (r.income, r.expenses) for r in rows if r.section == "month"}
+    assert months == {1: (1000, 140), 2: (0, 40), 3: (50, 0), 4: (50, 80), 12: (0, 7)}
+    totals = next(r for r in rows if r.section == "totals")
+    assert (totals.income, totals.expenses) == (1050, 227)
+    top = sorted((r.rank, r.category, r.total) for r in rows if r.section == "top_expenses")
+    assert top == [(1, "Groceries", 140), (2, "Gift", 80), (3, "Travel", 7)]
+
+
+def test_reports_of_a_range_of_months(boundary):
+    rows = reports.monthly_reports_range(boundary, (2025, 1), (2025, 2)).collect()
+    assert [(r.month, r.category, r.total) for r in rows] == [
+        (1, "Groceries", 100),
+        (1, "Salary", 1000),
+        (2, "Groceries", 40),
+    ]
+
+
+def test_balance_after_each_day(boundary):
+    got = [(str(r.day), r.income, r.expenses, r.balance) for r in metrics.balance_history(boundary).collect()]
+    assert got[:3] == [
+        ("2024-12-31", 0, 10, -10),
+        ("2025-01-01", 1000, 0, 990),
+        ("2025-01-31", 0, 100, 890),
+    ]
+    assert got[-1] == ("2026-01-01", 0, 7, 813)
+
+
+def test_category_report_on_sample(sample):
+    rows = reports.category_report(sample, "Groceries").collect()
+    assert [(r.rank, r.date) for r in rows] == [(1, "2023-06-09"), (2, "2023-05-11"), (3, "2023-04-19")]
+    assert {(r.transaction_count, r.total_amount) for r in rows} == {(3, 240)}
+
+
+def test_every_amount_counts(spark):
+    from helpers import ledger_df
+
+    # Made-up amounts that no money column should hold, but a sum must not lose.
+    rows = [
+        (f"x{n}", "2024-01-01", "income", "Gift", a, None, "2024-01-01 00:00:00")
+        for n, a in enumerate([1e25, 5.0, 0.0000001])
+    ]
+    assert metrics.balance(ledger_df(spark, rows)).first().balance == 1e25
+    assert metrics.balance(ledger_df(spark, rows[1:])).first().balance == 5.0000001

@@ -32,6 +32,8 @@ ORDERED = {
     "monthly_breakdown",
     "monthly_trend",
     "yearly_totals",
+    "balance_history",
+    "monthly_reports_range",
     "overlapping_month_totals",
     "top_yearly_expenses",
     "export_all",
@@ -49,7 +51,7 @@ ORDERED = {
 def table_set(request, data_root):
     folder = data_root / request.param
     con = duckdb.connect()
-    for t in ("ledger", "entries", "removals"):
+    for t in ("ledger", "entries", "removals", "booked"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder / t}.parquet')")
     yield str(folder), con
     con.close()

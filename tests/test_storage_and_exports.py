@@ -133,8 +133,8 @@ def test_export_refuses_unknown_type(awkward, out_dir):
 
 def test_category_export_is_named_by_slug(spark, out_dir):
     ledger = sample_ledger(spark)
-    exports.export_by_category(ledger, "Food & Dining", out_dir)
-    assert os.path.isdir(os.path.join(out_dir, "Food_and_Dining"))
+    exports.export_by_category(ledger, "Pets & Garden", out_dir)
+    assert os.path.isdir(os.path.join(out_dir, "Pets_and_Garden"))
 
 
 def test_every_category_export(spark, awkward, out_dir):
@@ -165,7 +165,7 @@ def test_monthly_summary_export_file(spark, out_dir):
 
     ledger = sample_ledger(spark)
     dest = os.path.join(out_dir, "summary")
-    exports.export_monthly_summary(ledger, 2025, 3, dest)
+    exports.export_monthly_summary(ledger, 2023, 6, dest)
     header = open(_parts(dest)[0], encoding="utf-8").readline().strip()
     assert header == "type,category,total_amount,transaction_count,average_amount"
     schema = T.StructType(
@@ -178,7 +178,7 @@ def test_monthly_summary_export_file(spark, out_dir):
         ]
     )
     back = {(r.type, r.category): r.total_amount for r in exports.read_csv_export(spark, dest, schema).collect()}
-    assert back[("expense", "Travel")] == 800 and back[("income", "Salary")] == 5000
+    assert back[("expense", "Travel")] == 160 and back[("income", "Business")] == 1800
     empty = os.path.join(out_dir, "empty-summary")
     assert exports.export_monthly_summary(ledger, 2019, 1, empty).count() == 0
     assert not os.path.exists(empty)
