@@ -29,7 +29,7 @@ _FOLDED = bytes(
 )
 # Byte ranges of a text's words, in the same alphabet.
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-_FOUND = "struct<words:long,starts:array<long>,ends:array<long>,items:array<string>>"
+_FOUND = "struct<words:long,starts:array<long>,ends:array<long>,items:array<string>,rest:string>"
 
 
 @dataclass
@@ -167,19 +167,22 @@ def _search(index: Broadcast) -> Callable[[Column, Column], Column]:
                 if starts is not None and len(starts):
                     ranges = merged_ranges(np.concatenate((ranges, np.stack((starts, ends), axis=1))))
                     found = found | set(items)
-                rows.append((words, ranges[:, 0], ranges[:, 1], sorted(found)))
-            yield pd.DataFrame(rows, columns=["words", "starts", "ends", "items"])
+                rest = _without_spans(text, ranges[:, 0], ranges[:, 1]) if len(ranges) else None
+                rows.append((words, ranges[:, 0], ranges[:, 1], sorted(found), rest))
+            yield pd.DataFrame(rows, columns=["words", "starts", "ends", "items", "rest"])
 
-    return search
+    # A filter on the result would otherwise run the search a second time.
+    return search.asNondeterministic()
 
 
 def with_benchmark_hits(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 2 << 20
 ) -> DataFrame:
-    """``docs`` with a struct column ``found``: words, hit word ranges and items.
+    """``docs`` with a struct column ``found``: words, hit word ranges, items and the rest.
 
     ``found.starts`` and ``found.ends`` bound the hit words, counted from 0;
-    ``found.items`` lists the ids, as text, of items with an occurring window.
+    ``found.items`` lists the ids, as text, of items with an occurring window;
+    ``found.rest`` is the text without the hit ranges, null where there are none.
     Null and wordless texts have none.  The benchmark is searched in blocks of
     about ``block_bytes`` of text, each broadcast on its own; the documents are
     passed over once per block.
@@ -227,14 +230,6 @@ def decontaminate(
     ``max_coverage`` of its words hit is removed whole.  Documents without a
     hit, null texts among them, stay as they are.
     """
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, found: pd.DataFrame) -> pd.Series:
-        rows = zip(texts, found["starts"], found["ends"])
-        return pd.Series([_without_spans(text, starts, ends) for text, starts, ends in rows])
-
     marked = with_benchmark_hits(docs, benchmark, window).withColumn("__hit", hit_words())
     kept = marked.where(F.col("__hit") <= F.col("found.words") * max_coverage)
-    spans = F.when(F.col("__hit") > 0, F.col("text").cast("binary"))
-    cleaned = F.when(F.col("__hit") > 0, cut(F.coalesce(spans, F.lit(b"")), F.col("found")))
-    return kept.withColumn("text", F.coalesce(cleaned, "text")).select(*docs.columns)
+    return kept.withColumn("text", F.coalesce("found.rest", "text")).select(*docs.columns)

@@ -84,7 +84,7 @@ def _training_rows(labelled: DataFrame, per_language: int) -> pd.DataFrame:
 
 
 def train_language_model(
-    labelled: DataFrame, per_language: int = 400, size: int = 16, epochs: int = 6, rate: float = 20.0
+    labelled: DataFrame, per_language: int = 300, size: int = 16, epochs: int = 6, rate: float = 20.0
 ) -> LanguageModel:
     """Fits the model on ``text`` and ``lang`` of labelled documents.
 
@@ -136,13 +136,13 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, reject_below: float = 0.5) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, reject_below: float = 0.35) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``rejected``.
 
     ``lang_pred`` is the likeliest language and ``score`` its calibrated
     probability.  A text that is null or has no letter gets ``und`` and 0.
-    ``rejected`` marks those, and texts whose language is more likely wrong
-    than right under ``reject_below``.  Columns of these names are replaced.
+    ``rejected`` marks those, and texts for which no language reaches
+    ``reject_below``.  Columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -164,6 +164,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, reject_below: float
                 rows.append((m.languages[best], float(chances[best])))
             yield pd.DataFrame(rows, columns=["language", "score"])
 
+    # A filter on the result would otherwise judge every text a second time.
+    judged = judged.asNondeterministic()
     known = has_letter(F.col("text"))
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "rejected")]
     marked = docs.select(*kept, judged(F.col("text").cast("binary")).alias("__judged"))

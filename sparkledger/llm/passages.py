@@ -122,7 +122,8 @@ def _shared_extent(similarity: float):
         found.loc[~similar] = pd.NA
         return found
 
-    return extent
+    # A filter on the result would otherwise compare everything a second time.
+    return extent.asNondeterministic()
 
 
 def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -193,7 +194,7 @@ def without_repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataF
     )
     joined = docs.drop("removed", "removed_words", "kept_in").join(found, F.col("doc_id") == F.col("__doc"), "left")
     empty = F.array().cast("array<struct<start:int,end:int>>")
-    result = cut(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), F.coalesce("__ranges", empty))
+    result = cut.asNondeterministic()(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), F.coalesce("__ranges", empty))
     joined = joined.withColumn("__cut", result)
     changed: Column = F.col("__cut.words") > 0
     return joined.select(

@@ -28,7 +28,7 @@ def default_tokenizer() -> str:
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer file, remembering pieces."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
