@@ -11,12 +11,15 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # A space between two characters that no definition of white space includes.
 _BETWEEN_WORDS = re.compile(r"(?<=[!-~\w])(?= [!-~\w])")
+# Pieces without inner white space: between line breaks, their ids are the same as alone.
+_PLAIN = re.compile(r" ?\S+")
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -28,12 +31,13 @@ def default_tokenizer() -> str:
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer file, remembering pieces."""
 
-    def __init__(self, path: str, remembered: int = 200_000):
+    def __init__(self, path: str, remembered: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
 
     def encode(self, text: str | None, end_id: int, block: int = 1 << 20) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit numbers, then ``end_id``."""
@@ -46,12 +50,27 @@ class TextEncoder:
 
     def _ids(self, pieces: list[str]) -> bytes:
         if len(self.known) > self.remembered:
-            self.known.clear()
-        new = [piece for piece in set(pieces) if piece not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            # What was met first is mostly what is met often.
+            self.known = dict(islice(self.known.items(), self.remembered // 2))
+        plain, other = [], []
+        for piece in set(pieces).difference(self.known):
+            (plain if _PLAIN.fullmatch(piece) else other).append(piece)
+        for start in range(0, len(plain), 1000):
+            self._learn_plain(plain[start : start + 1000])
+        for piece, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
         return b"".join(map(self.known.__getitem__, pieces))
 
+    def _learn_plain(self, pieces: list[str]) -> None:
+        """Encodes pieces as the lines of one text, which costs half of encoding each."""
+        lines = "".join(piece + "\n" for piece in pieces)
+        ids = np.array(self.tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(ids == self.line_break).tolist()
+        data, start = ids.tobytes(), 0
+        for piece, end in zip(pieces, ends, strict=True):
+            self.known[piece] = data[4 * start : 4 * end]
+            start = end + 1
+
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> TextEncoder:
