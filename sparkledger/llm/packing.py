@@ -108,11 +108,12 @@ def pack_documents(
         encode = encoder(path).encode
         following = TaskContext.get().partitionId() * TASK_STRIDE
         waiting: list[tuple] = []
+        ready: list[list] = []
 
         def table(rows: list[list]) -> pd.DataFrame:
             return pd.DataFrame(rows, columns=columns + ["ids"] * with_ids).astype({"doc_id": "Int64"})
 
-        def packed() -> pd.DataFrame:
+        def packed() -> list[list]:
             nonlocal following
             rows = []
             for window in even_windows([len(ids) for _, ids, _, _ in waiting], capacity):
@@ -123,24 +124,24 @@ def pack_documents(
                     offset += end - start
                 following += 1
             waiting.clear()
-            return table(rows)
+            return rows
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
                 doc_id = None if doc_id is pd.NA else int(doc_id)
                 ids = encode(text, end_id)
                 full = len(ids) // capacity * capacity
-                for first in range(0, full, capacity * BATCH):
-                    starts = range(first, min(full, first + capacity * BATCH), capacity)
-                    yield table([
-                        row(doc_id, ids[s : s + capacity], s, len(ids), following + k, 0) for k, s in enumerate(starts)
-                    ])
-                    following += len(starts)
+                for first in range(0, full, capacity):
+                    ready.append(row(doc_id, ids[first : first + capacity], first, len(ids), following, 0))
+                    following += 1
+                    if len(ready) == BATCH:
+                        yield table(ready)
+                        ready.clear()
                 if full < len(ids):
                     waiting.append((doc_id, ids[full:].copy(), full, len(ids)))
                 if len(waiting) == BATCH:
-                    yield packed()
-        if waiting:
-            yield packed()
+                    yield table(packed())
+        if waiting or ready:
+            yield table(ready + packed())
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pack, schema)
