@@ -84,6 +84,11 @@ def short_month_name(month: Column | str) -> Column:
     return F.substring(month_name(month), 1, 3)
 
 
+def month_label(year: Column | str, month: Column | str) -> Column:
+    """A month as ``March 2025``."""
+    return F.concat(month_name(month), F.lit(" "), F.lpad(_col(year).cast("string"), 4, "0"))
+
+
 def day_label(day: Column | str) -> Column:
     """A day as ``Mar 5, 2025``: short month, unpadded day, comma, year."""
     d = _col(day)

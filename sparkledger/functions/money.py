@@ -43,6 +43,19 @@ def exact_sum(amount: Column | str = "amount", when: Column | None = None) -> Co
     return F.coalesce(ordinary + others, ordinary, others)
 
 
+def decimal_sum(amount: Column | str = "amount") -> Column:
+    """Sum of an amount column as a decimal with six places, for figures that are printed.
+
+    Amounts with more places are summed as doubles first.  Null when the sum
+    is not finite or has more than 28 integer digits.
+    """
+    a = _col(amount)
+    exact = a.try_cast(EXACT_MONEY)
+    fits = F.coalesce(exact.cast("double") == a, F.lit(False))
+    others = F.coalesce(F.sum(F.when(~fits, a)), F.lit(0.0)).try_cast("decimal(34,6)")
+    return (F.coalesce(F.sum(F.when(fits, exact)), F.lit(0)) + others).try_cast("decimal(34,6)")
+
+
 def as_money(total: Column | str) -> Column:
     """A total as a double, 0 when there was nothing to sum."""
     return F.coalesce(_col(total).cast("double"), F.lit(0.0))
@@ -103,6 +116,30 @@ def money_label(amount: Column | str) -> Column:
     return F.when(a < 0, F.concat(F.lit("-"), body)).otherwise(body)
 
 
+def grouped_money_label(amount: Column | str) -> Column:
+    """``$1,234.50``, rounded half to even; ``-$5.00`` when negative, zero without a minus."""
+    rounded = F.bround(_col(amount), 2)
+    body = F.concat(F.lit("$"), F.format_number(F.abs(rounded), 2))
+    return F.when(rounded < 0, F.concat(F.lit("-"), body)).otherwise(body)
+
+
+def share_label(part: Column | str, whole: Column | str) -> Column:
+    """``part`` as a percentage of ``whole`` (``12.3%``), both decimals; 0.0% unless ``whole`` is positive.
+
+    The quotient is never rounded before its one decimal is: its tenths are
+    counted whole, and the remainder decides, half to even.
+    """
+    p, w = _col(part), _col(whole)
+    size, base = F.abs(p) * F.lit(1000), F.when(w > 0, w)
+    left = size % base
+    tenths = ((size - left) / base).cast("decimal(38,0)")
+    up = (left > base - left) | ((left == base - left) & (tenths % 2 == 1))
+    tenths = tenths + F.when(up, 1).otherwise(0)
+    text = F.concat((tenths * F.expr("0.1BD")).cast("decimal(38,1)").cast("string"), F.lit("%"))
+    signed = F.when((p < 0) & (tenths > 0), F.concat(F.lit("-"), text)).otherwise(text)
+    return F.when(w > 0, signed).when(w <= 0, F.lit("0.0%"))
+
+
 def percent_label(pct: Column | str) -> Column:
     """A percentage rounded half to even to one decimal, then ``%`` (``40.4%``)."""
     return F.concat(_rounded_text(_col(pct).cast("double"), 1), F.lit("%"))

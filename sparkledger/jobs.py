@@ -272,6 +272,11 @@ def monthly_reports_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_reports_all(stored_ledger(spark, data_dir))
 
 
+def printed_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every calendar month's report as lines of text."""
+    return reports.printed_monthly_reports(stored_ledger(spark, data_dir))
+
+
 def yearly_report(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """One calendar year's report."""
     return reports.yearly_report(stored_ledger(spark, data_dir), year)
