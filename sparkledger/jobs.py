@@ -9,6 +9,10 @@ parameters are keyword arguments; their defaults are example periods.
 Jobs that write (exports, saves, ingestion, streams) put their files in a
 fresh folder under the session's shared work folder (see
 ``sparkledger.session``) unless ``out_dir`` is given.
+
+Jobs that change the ledger (saves, entries, deletions) keep it as a store at
+``out_dir`` (see ``sparkledger.plans.store``).  They continue the store that is
+there, and every other job reads it when given that folder as its data folder.
 """
 
 from __future__ import annotations
@@ -16,15 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkledger.operators import deletion, ingest, metrics, quality, selection
-from sparkledger.plans import ingestion, pages, reports, store
+from sparkledger.plans import pages, reports, store
+from sparkledger.schema import LEDGER_COLUMNS
 from sparkledger.session import fresh_folder
 from sparkledger.sources import exports
-from sparkledger.sources.ledger import load_ledger as _load_ledger
-from sparkledger.sources.ledger import read_stored, save_ledger as _save_ledger
+from sparkledger.sources.ledger import partitioned_for_storage, read_stored, with_parsed_times
 from sparkledger.sources.raw import read_entries, read_removals
+from sparkledger.streaming.changes import start_stream_deletions, start_stream_ingest
 from sparkledger.streaming.dashboard import latest_dashboard, start_live_dashboard
-from sparkledger.streaming.deletions import current_ledger, start_stream_deletions
-from sparkledger.streaming.ingest import start_stream_ingest
 
 
 def ledger_path(data_dir: str) -> str:
@@ -40,10 +43,20 @@ def removals_path(data_dir: str) -> str:
 
 
 def stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ledger of a data folder, in storage form."""
+    """The ledger of a data folder, in storage form: that of its store, if it has one."""
+    if store.is_store(spark, data_dir):
+        return store.current_ledger(spark, data_dir).select(*LEDGER_COLUMNS)
     return read_stored(spark, ledger_path(data_dir))
 
 
+def _store(spark: SparkSession, data_dir: str, out_dir: str | None, tables: tuple[str, ...] = ("ledger",)) -> str:
+    """The store at ``out_dir``, begun with the data folder's ledger if it is new."""
+    root = out_dir or fresh_folder(spark, "store")
+    files = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables]
+    store.begin(spark, root, *([data_dir] if store.is_store(spark, data_dir) else files))
+    return root
+
+
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_entries(spark, entries_path(data_dir))
 
@@ -57,13 +70,14 @@ def _removals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row with its parsed business day and entry time."""
-    return _load_ledger(spark, ledger_path(data_dir))
+    return with_parsed_times(stored_ledger(spark, data_dir))
 
 
 def save_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stores the ledger as a new month-partitioned copy; returns the rows written."""
-    dest = out_dir or fresh_folder(spark, "ledger")
-    return _save_ledger(stored_ledger(spark, data_dir), dest)
+    """Stores the ledger as a new month-partitioned copy, now the current one; returns its rows."""
+    root = _store(spark, data_dir, out_dir)
+    store.change(spark, root, merge=True)
+    return partitioned_for_storage(store.current_ledger(spark, root))
 
 
 # ------------------------------------------------------------- selections
@@ -426,29 +440,24 @@ def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validates, stamps and stores submissions; quarantines the rejected ones."""
-    root = out_dir or fresh_folder(spark, "ingest")
-    return ingestion.ingest_entries(
-        _entries(spark, data_dir), f"{root}/ledger", f"{root}/quarantine"
-    )
+    root = out_dir or fresh_folder(spark, "store")
+    entries = _entries(spark, data_dir)
+    store.change(spark, root, entries=entries)
+    return store.stored_submissions(spark, root, entries)
 
 
 def append_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored ledger followed by the newly accepted submissions."""
-    root = out_dir or fresh_folder(spark, "append")
-    return ingestion.append_transactions(
-        _entries(spark, data_dir), ledger_path(data_dir), f"{root}/appended", f"{root}/quarantine"
-    )
+    root = _store(spark, data_dir, out_dir)
+    store.change(spark, root, entries=_entries(spark, data_dir))
+    return stored_ledger(spark, root)
 
 
 def delete_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Removes requested ids and stores the rest as a new copy; returns it."""
-    root = out_dir or fresh_folder(spark, "delete")
-    return ingestion.apply_deletions(
-        stored_ledger(spark, data_dir),
-        _removals(spark, data_dir),
-        f"{root}/ledger",
-        f"{root}/outcomes",
-    )
+    """Removes requested ids from the stored ledger; returns what is left."""
+    root = _store(spark, data_dir, out_dir)
+    store.change(spark, root, removals=_removals(spark, data_dir))
+    return stored_ledger(spark, root)
 
 
 def delete_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,13 +471,9 @@ def update_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None
     The first run starts the store from the ledger and the rows that earlier
     ingestion has booked.
     """
-    root = out_dir or fresh_folder(spark, "store")
-    if store.current_version(spark, root):
-        ledger = store.current_ledger(spark, root)
-    else:
-        parts = [read_stored(spark, f"{data_dir.rstrip('/')}/{name}.parquet", True) for name in ("ledger", "booked")]
-        ledger = parts[0].unionByName(parts[1]).select(*store.STORED_COLUMNS)
-    return store.update_ledger(root, ledger, _entries(spark, data_dir), _removals(spark, data_dir))
+    root = _store(spark, data_dir, out_dir, ("ledger", "booked"))
+    store.change(spark, root, _entries(spark, data_dir), _removals(spark, data_dir))
+    return store.current_ledger(spark, root)
 
 
 # ------------------------------------------------------------- streams
@@ -485,13 +490,12 @@ def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
         query = start_stream_ingest(
             spark,
             entries_path(data_dir),
-            f"{root}/ledger",
-            f"{root}/quarantine",
-            f"{root}/checkpoint",
+            root,
+            f"{root}/entries-checkpoint",
             available_now=True,
         )
         query.awaitTermination()
-    return ingestion.stored_submissions(spark, f"{root}/ledger")
+    return store.stored_submissions(spark, root)
 
 
 def live_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -507,15 +511,14 @@ def live_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def stream_deletions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Runs the deletion stream over the requests until caught up; returns the ledger left."""
-    root = out_dir or fresh_folder(spark, "stream-deletions")
+    root = _store(spark, data_dir, out_dir)
     for _ in range(2):
         query = start_stream_deletions(
             spark,
             removals_path(data_dir),
-            ledger_path(data_dir),
-            f"{root}/versions",
-            f"{root}/checkpoint",
+            root,
+            f"{root}/removals-checkpoint",
             available_now=True,
         )
         query.awaitTermination()
-    return current_ledger(spark, ledger_path(data_dir), f"{root}/versions")
+    return stored_ledger(spark, root)

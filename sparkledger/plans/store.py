@@ -1,10 +1,17 @@
-"""One stored ledger that every change goes through.
+"""One stored ledger that every job and stream reads and changes.
 
-The store is a folder of numbered versions.  A version holds the whole ledger
-by month, with the submission each row came from, and the ids of submissions
-whose rows were deleted, so that a redelivered submission stays deleted.  A
-change writes a new version and never touches the files of an older one;
-readers take the newest version that was written completely.
+A store is a folder of numbered versions.  A version's ``contents`` table names
+the folders that hold each month of the ledger, and the records kept beside
+it: the outcome of every delete request and every refused entry.  A change
+writes new folders for the months it touches and then a new ``contents``.
+Nothing is overwritten; readers take the newest complete version.
+
+Every change that adds to a month gives it one more folder.  A month that has
+``MOST_FOLDERS`` is merged by the next change, so that files stay few however
+many small batches arrive.
+
+Changes are made one after another.  A change that another one has overtaken
+fails before it takes effect and can be run again.
 """
 
 from __future__ import annotations
@@ -12,75 +19,204 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.operators.deletion import delete_outcomes, requested_ids
-from sparkledger.operators.ingest import as_ledger_rows, judged, stamp
-from sparkledger.plans.ingestion import QUARANTINE_COLUMNS
-from sparkledger.schema import LEDGER_COLUMNS
-from sparkledger.sources.ledger import path_is_empty, read_stored, save_ledger
-from sparkledger.streaming.versions import complete_versions, new_version_path
+from sparkledger.operators.deletion import requested_ids
+from sparkledger.operators.ingest import as_ledger_rows, from_ledger_rows, judged, stamp
+from sparkledger.plans.versions import latest_version, new_version_path, subfolders
+from sparkledger.schema import LEDGER_COLUMNS, STORED_LEDGER_SCHEMA
+from sparkledger.sources.ledger import holds, partitioned_for_storage, read_stored, rebalanced_by_month
 
-_PREFIX = "ledger"
-_MARKER = "ledger/_SUCCESS"
+MOST_FOLDERS = 8
 STORED_COLUMNS = ["entry_id", *LEDGER_COLUMNS]
 
+_PREFIX = "version"
+_MARKER = "contents/_SUCCESS"
+_CONTENTS = "part string, folder string"
+_MONTH = "month_start="
+# The part of ledger files that are not split by month.
+_WHOLE = "whole"
+_RECORDS = {
+    "requests": "transaction_id string, part string, entry_id long, removed_count long",
+    "quarantine": "entry_id long, received_at timestamp_ntz, channel string, type string, category string, "
+    "amount_text string, description string, date_text string, reject_reason string",
+}
+
+Contents = dict[str, list[str]]
+
+
+def _current(spark: SparkSession, store: str) -> tuple[int, Contents]:
+    """Number and contents of the newest version; -1 and nothing without one."""
+    version = latest_version(spark, store, _PREFIX, _MARKER)
+    contents: Contents = {}
+    if version is None:
+        return -1, contents
+    # A few rows per month of the calendar.
+    for part, folder in spark.read.schema(_CONTENTS).parquet(f"{version[1]}/contents").collect():
+        contents.setdefault(part, []).append(folder)
+    return version[0], contents
+
+
+def _publish(spark: SparkSession, store: str, target: str, begun_with: int, contents: Contents) -> None:
+    """Completes the version at ``target``, unless the store has changed meanwhile."""
+    latest = latest_version(spark, store, _PREFIX, _MARKER)
+    if (latest[0] if latest else -1) != begun_with:
+        raise RuntimeError(f"another job has changed the ledger at {store}; run this change again")
+    rows = [(part, folder) for part, folders in contents.items() for folder in folders]
+    spark.createDataFrame(rows, _CONTENTS).coalesce(1).write.parquet(f"{target}/contents")
+
+
+def _ledger_parts(contents: Contents) -> Contents:
+    return {part: folders for part, folders in contents.items() if part == _WHOLE or part.startswith(_MONTH)}
+
+
+def _rows(spark: SparkSession, contents: Contents) -> DataFrame:
+    """Ledger rows with the ``part`` that holds them."""
+    whole = read_stored(spark, contents.get(_WHOLE, []), with_entry_id=True)
+    rows = whole.select(*STORED_COLUMNS, F.lit(_WHOLE).alias("part"))
+    folders = [f for part, found in contents.items() if part.startswith(_MONTH) for f in found]
+    if not folders:
+        return rows
+    part = F.regexp_extract("_metadata.file_path", f"{_MONTH}[^/]+", 0)
+    by_month = spark.read.schema(STORED_LEDGER_SCHEMA).parquet(*folders).select(*STORED_COLUMNS, part.alias("part"))
+    return rows.unionByName(by_month) if _WHOLE in contents else by_month
+
+
+def _records(spark: SparkSession, contents: Contents, kind: str) -> DataFrame:
+    folders = contents.get(kind)
+    if not folders:
+        return spark.createDataFrame([], _RECORDS[kind])
+    return spark.read.schema(_RECORDS[kind]).parquet(*folders)
+
+
+def _record(spark: SparkSession, contents: Contents, kind: str, rows: DataFrame, target: str) -> DataFrame:
+    """Adds ``rows`` to the records of one kind; returns them as written."""
+    rows.write.parquet(f"{target}/{kind}")
+    contents[kind] = [*contents.get(kind, []), f"{target}/{kind}"]
+    if len(contents[kind]) > MOST_FOLDERS:
+        _records(spark, contents, kind).write.parquet(f"{target}/all-{kind}")
+        contents[kind] = [f"{target}/all-{kind}"]
+    return spark.read.schema(_RECORDS[kind]).parquet(f"{target}/{kind}")
+
+
+def begin(spark: SparkSession, store: str, *ledgers: str) -> None:
+    """Starts a store with the rows of existing ledgers or stores, which stay as they are.
+
+    Their files are referred to, not copied.  A store that exists is left alone.
+    """
+    if latest_version(spark, store, _PREFIX, _MARKER):
+        return
+    contents: Contents = {}
+    for path in ledgers:
+        if holds(spark, path, store):
+            raise ValueError(f"refusing to keep a store inside the ledger it reads: {store}")
+        months = {name: [folder] for name, folder in subfolders(spark, path) if name.startswith(_MONTH)}
+        for part, folders in (_current(spark, path)[1] or months or {_WHOLE: [path]}).items():
+            contents.setdefault(part, []).extend(folders)
+    _publish(spark, store, new_version_path(store, _PREFIX, 0), -1, contents)
+
+
+def change(
+    spark: SparkSession,
+    store: str,
+    entries: DataFrame | None = None,
+    removals: DataFrame | None = None,
+    batch: tuple[str, int] | None = None,
+    merge: bool = False,
+) -> None:
+    """Deletes what was requested, adds new accepted entries, and makes the result current.
 
-def current_version(spark: SparkSession, store: str) -> tuple[int, str] | None:
-    """Number and folder of the newest complete version, if there is one."""
-    versions = complete_versions(spark, store, _PREFIX, _MARKER)
-    return versions[-1] if versions else None
-
+    An entry whose id any stored or deleted row has is not added again.
+    ``batch`` names a stream and its batch number: a batch that the store
+    already has is skipped.  ``merge`` rewrites every month as one folder.
+    """
+    number, contents = _current(spark, store)
+    if batch:
+        seen = contents.get(f"stream {batch[0]}", ["-1"])
+        if int(seen[0]) >= batch[1]:
+            return
+        contents[f"stream {batch[0]}"] = [str(batch[1])]
+    target = new_version_path(store, _PREFIX, number + 1)
+    parts = _ledger_parts(contents)
+    ledger = _rows(spark, parts)
+    rewritten = {part for part, folders in parts.items() if merge or part != _WHOLE and len(folders) >= MOST_FOLDERS}
+
+    added = None
+    if entries is not None:
+        added = _new_rows(spark, contents, ledger, entries, target)
+    if removals is not None:
+        ids = requested_ids(removals)
+        # Found once; tells the outcomes, the months to rewrite and the entries not to take again.
+        hits = ledger.join(ids, "transaction_id", "left_semi").groupBy("transaction_id", "part", "entry_id").count()
+        found = ids.join(hits.withColumnRenamed("count", "removed_count"), "transaction_id", "left")
+        found = _record(spark, contents, "requests", found.fillna(0, ["removed_count"]), target)
+        rewritten |= {r.part for r in found.where("part IS NOT NULL").select("part").distinct().collect()}
+
+    if rewritten or added is not None:
+        rows = _rows(spark, {part: parts[part] for part in rewritten})
+        if removals is not None:
+            rows = rows.join(ids, "transaction_id", "left_anti")
+        rows = rows.select(*STORED_COLUMNS)
+        rows = rows if added is None else rows.unionByName(added)
+        by_month = rebalanced_by_month(partitioned_for_storage(rows, ("entry_id",)))
+        by_month.write.partitionBy("month_start").parquet(f"{target}/ledger")
+        for part in rewritten:
+            del contents[part]
+        for part, folder in subfolders(spark, f"{target}/ledger"):
+            contents[part] = [*contents.get(part, []), folder]
+    _publish(spark, store, target, number, contents)
+
+
+def _new_rows(
+    spark: SparkSession, contents: Contents, ledger: DataFrame, entries: DataFrame, target: str
+) -> DataFrame:
+    """Accepted entries that the store has never had, as ledger rows; records the refused ones."""
+    judged(entries).write.parquet(f"{target}/judged")
+    outcomes = spark.read.parquet(f"{target}/judged")
+    # Ids outside the batch's range need no look; file statistics skip most of them.
+    low, high = outcomes.agg(F.min("entry_id"), F.max("entry_id")).first()
+    near = F.col("entry_id").between(low, high)
+    known = ledger.select("entry_id").unionByName(_records(spark, contents, "requests").select("entry_id")).where(near)
+    refused = _records(spark, contents, "quarantine").where(near)
+    new = outcomes.where("accepted").join(known, "entry_id", "left_anti")
+    rejected = outcomes.where("NOT accepted").join(refused, "entry_id", "left_anti")
+    _record(spark, contents, "quarantine", rejected.select(refused.columns), target)
+    return as_ledger_rows(stamp(new)).select(*STORED_COLUMNS)
 
-def current_ledger(spark: SparkSession, store: str) -> DataFrame:
-    """The stored ledger, with the ``entry_id`` of rows that came from submissions."""
-    version = current_version(spark, store)
-    path = f"{version[1]}/ledger" if version else store
-    return read_stored(spark, path, with_entry_id=True).select(*STORED_COLUMNS)
 
+def is_store(spark: SparkSession, folder: str) -> bool:
+    return latest_version(spark, folder, _PREFIX, _MARKER) is not None
 
-def _deleted_entries(spark: SparkSession, store: str) -> DataFrame:
-    version = current_version(spark, store)
-    if version is None or path_is_empty(spark, f"{version[1]}/deleted"):
-        return spark.createDataFrame([], "entry_id long")
-    return spark.read.schema("entry_id long").parquet(f"{version[1]}/deleted")
 
+def current_ledger(spark: SparkSession, store: str) -> DataFrame:
+    """The stored ledger, with the ``entry_id`` of rows that came from submissions."""
+    return _rows(spark, _ledger_parts(_current(spark, store)[1])).select(*STORED_COLUMNS)
 
-def update_ledger(store: str, ledger: DataFrame, entries: DataFrame, removals: DataFrame) -> DataFrame:
-    """Deletes what was requested, adds new accepted entries, and makes the result current.
 
-    ``ledger`` is the ledger to change, in the columns of ``current_ledger``:
-    that of the store, or a first one to start it with.  Entries whose id any
-    stored or deleted row has are not added again, so a repeated run changes
-    nothing.  The version also keeps each request's outcome and each refused
-    entry with its reason (``read_outcomes``, ``read_quarantine``).
-    """
-    spark = ledger.sparkSession
-    version = current_version(spark, store)
-    target = new_version_path(store, _PREFIX, version[0] + 1 if version else 0)
+def stored_submissions(spark: SparkSession, store: str, entries: DataFrame | None = None) -> DataFrame:
+    """Stored rows that came from submissions (those in ``entries``), with typed columns."""
+    rows = current_ledger(spark, store).where("entry_id IS NOT NULL")
+    return from_ledger_rows(rows if entries is None else rows.join(entries, "entry_id", "left_semi"))
 
-    delete_outcomes(ledger, removals).write.parquet(f"{target}/outcomes")
-    ids = requested_ids(removals)
-    own = ledger.where("entry_id IS NOT NULL")
-    deleted = own.join(ids, "transaction_id", "left_semi").select("entry_id")
-    deleted = deleted.unionByName(_deleted_entries(spark, store)).distinct()
-    deleted.write.parquet(f"{target}/deleted")
 
-    judged(entries).write.parquet(f"{target}/judged")
-    outcomes = spark.read.parquet(f"{target}/judged")
-    outcomes.where("NOT accepted").select(*QUARANTINE_COLUMNS).write.parquet(f"{target}/quarantine")
-    known = own.select("entry_id").unionByName(spark.read.schema("entry_id long").parquet(f"{target}/deleted"))
-    new = stamp(outcomes.where("accepted").join(known, "entry_id", "left_anti"))
+def read_outcomes(spark: SparkSession, store: str) -> DataFrame:
+    """For every id ever requested for deletion, how many rows it removed, and found."""
+    requests = _records(spark, _current(spark, store)[1], "requests")
+    removed = requests.groupBy("transaction_id").agg(F.sum("removed_count").alias("removed_count"))
+    return removed.withColumn("found", F.col("removed_count") > 0)
 
-    kept = ledger.join(ids, "transaction_id", "left_anti").select(*STORED_COLUMNS)
-    # Written last: with it the version is complete and becomes the current one.
-    save_ledger(kept.unionByName(as_ledger_rows(new).select(*STORED_COLUMNS)), f"{target}/ledger")
-    return current_ledger(spark, store)
 
+def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """Every refused entry once, with the reason."""
+    return _records(spark, _current(spark, store)[1], "quarantine")
 
-def read_outcomes(spark: SparkSession, store: str) -> DataFrame:
-    """Per requested id of the latest update, how many rows it removed."""
-    return spark.read.parquet(f"{current_version(spark, store)[1]}/outcomes")
 
+def unused_folders(spark: SparkSession, store: str) -> list[str]:
+    """Version folders that the current version doesn't need.
 
-def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
-    """The entries that the latest update refused, once each, with the reason."""
-    return spark.read.parquet(f"{current_version(spark, store)[1]}/quarantine")
+    They can be deleted once no running job reads an older version.
+    """
+    latest = latest_version(spark, store, _PREFIX, _MARKER)
+    if latest is None:
+        return []
+    used = {latest[1], *(f for folders in _current(spark, store)[1].values() for f in folders)}
+    older = [(name, path) for name, path in subfolders(spark, store) if name.startswith(_PREFIX) and path < latest[1]]
+    return [path for name, path in older if not any(f"/{name}/" in folder for folder in used)]

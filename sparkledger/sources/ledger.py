@@ -3,7 +3,7 @@
 The ledger lives in a Parquet location: either a single file or a folder,
 optionally partitioned by ``month_start``.  Reads always use the declared
 storage schema.  Writes never touch the files a plan is reading: a changed
-ledger goes to a new location, new rows are appended as new files.
+ledger goes to a new location.
 """
 
 from __future__ import annotations
@@ -67,13 +67,17 @@ def read_stored(spark: SparkSession, path: str | list[str], with_entry_id: bool
 
 
 def load_ledger(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Every stored row, unchanged, beside its parsed ``day`` and ``created_ts``.
+    """Every row stored at ``path`` with its parsed day and entry time."""
+    return with_parsed_times(read_stored(spark, path))
+
+
+def with_parsed_times(ledger: DataFrame) -> DataFrame:
+    """Every row, unchanged, beside its parsed ``day`` and ``created_ts``.
 
     ``day`` is null when the date text does not name a real day written
     year-month-day; ``created_ts`` is null when ``created_at`` is not
     ``yyyy-MM-dd HH:mm:ss``.
     """
-    ledger = read_stored(spark, path)
     return ledger.select(
         "transaction_id",
         "date",
@@ -94,6 +98,11 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
+def holds(spark: SparkSession, folder: str, path: str) -> bool:
+    """True when ``path`` is ``folder`` or lies in it."""
+    return f"{_qualified(spark, path)}/".startswith(f"{_qualified(spark, folder)}/")
+
+
 def writes_over_input(df: DataFrame, dest: str) -> bool:
     """True when ``dest`` is, or holds, a file that ``df`` reads."""
     target = _uri_parts(_qualified(df.sparkSession, dest))
@@ -163,21 +172,6 @@ def save_ledger(ledger: DataFrame, dest: str) -> DataFrame:
     return saved.select("month_start", *LEDGER_COLUMNS)
 
 
-def append_rows(rows: DataFrame, dest: str) -> None:
-    """Appends storage-form rows (plus an optional ``entry_id``) as new files.
-
-    Existing files are never rewritten, so readers of the ledger keep a
-    consistent view while rows are added.
-    """
-    extra = ("entry_id",) if "entry_id" in rows.columns else ()
-    (
-        rebalanced_by_month(partitioned_for_storage(rows, extra))
-        .write.mode("append")
-        .partitionBy("month_start")
-        .parquet(dest)
-    )
-
-
 def prune_months(ledger: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Keeps only the month partitions that can hold days in a range.
 

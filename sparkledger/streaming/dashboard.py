@@ -9,6 +9,7 @@ with an old business date still counts.
 After each micro-batch the complete current result is published as a new,
 numbered folder under the output folder; a replayed batch writes another
 folder with the same content, and readers take the newest complete one.
+Older folders can be deleted at any time.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkledger.functions.money import as_money, exact_sum
+from sparkledger.plans.versions import latest_version, new_version_path
 from sparkledger.schema import LEDGER_SCHEMA
 from sparkledger.sources.raw import stream_path
-from sparkledger.streaming.versions import complete_versions, new_version_path
+from sparkledger.streaming.changes import start_writer
 
 _PREFIX = "epoch"
 
@@ -50,6 +52,7 @@ def start_live_dashboard(
     checkpoint_dir: str,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    every: str = "1 minute",
 ) -> StreamingQuery:
     """Starts the dashboard stream over ledger files at ``source``."""
     reader = spark.readStream.schema(LEDGER_SCHEMA)
@@ -61,20 +64,14 @@ def start_live_dashboard(
         path = new_version_path(out_dir, _PREFIX, batch_id)
         dashboard_rows(batch).write.mode("errorifexists").parquet(path)
 
-    writer = (
-        state.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_writer(state, publish, checkpoint_dir, available_now, every, "complete")
 
 
 def latest_dashboard(spark: SparkSession, out_dir: str) -> DataFrame:
     """The most recently published complete dashboard result."""
-    versions = complete_versions(spark, out_dir, _PREFIX)
-    if not versions:
+    version = latest_version(spark, out_dir, _PREFIX)
+    if version is None:
         return spark.createDataFrame(
             [], "type string, category string, total double, transaction_count bigint"
         )
-    return spark.read.parquet(versions[-1][1])
+    return spark.read.parquet(version[1])

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from helpers import same_rows
 from sparkledger.operators import deletion, ingest
-from sparkledger.plans.ingestion import stored_submissions
+from sparkledger.plans import store
 from sparkledger.schema import LEDGER_COLUMNS
 from sparkledger.sources.raw import read_entries, read_removals
 from sparkledger.sources.ledger import read_stored
+from sparkledger.streaming.changes import start_stream_deletions, start_stream_ingest
 from sparkledger.streaming.dashboard import dashboard_rows, dashboard_state, latest_dashboard, start_live_dashboard
-from sparkledger.streaming.deletions import current_ledger, start_stream_deletions
-from sparkledger.streaming.ingest import start_stream_ingest
 
 
 def _split(df, folder, parts, key):
@@ -28,23 +27,22 @@ def _split(df, folder, parts, key):
 def test_stream_ingest_survives_restarts(spark, data_root, out_dir):
     entries = read_entries(spark, str(data_root / "odd" / "entries.parquet"))
     arriving = os.path.join(out_dir, "arriving")
-    ledger_dir, quarantine = os.path.join(out_dir, "ledger"), os.path.join(out_dir, "quarantine")
-    checkpoint = os.path.join(out_dir, "checkpoint")
+    root, checkpoint = os.path.join(out_dir, "store"), os.path.join(out_dir, "checkpoint")
     for _ in _split(entries, arriving, 3, "received_at"):
         # Each new file is processed by a fresh start of the stream.
-        start_stream_ingest(spark, arriving, ledger_dir, quarantine, checkpoint, available_now=True).awaitTermination()
+        start_stream_ingest(spark, arriving, root, checkpoint, available_now=True).awaitTermination()
     # A redelivery batch of everything again stores nothing new.
     entries.write.mode("append").parquet(arriving)
-    start_stream_ingest(spark, arriving, ledger_dir, quarantine, checkpoint, available_now=True).awaitTermination()
+    start_stream_ingest(spark, arriving, root, checkpoint, available_now=True).awaitTermination()
 
-    stored = stored_submissions(spark, ledger_dir)
+    stored = store.stored_submissions(spark, root)
     batch = ingest.stamp(ingest.accepted_entries(entries))
     keep = ["entry_id", "date", "type", "category", "amount", "description", "created_at"]
     assert stored.count() == batch.count()
     assert stored.select("entry_id").distinct().count() == stored.count()
     assert stored.select("transaction_id").distinct().count() == stored.count()
     assert same_rows(stored.select(*keep).collect(), batch.select(*keep).collect())
-    rejected = spark.read.parquet(quarantine)
+    rejected = store.read_quarantine(spark, root)
     assert rejected.count() == ingest.rejected_entries(entries).count()
 
 
@@ -63,57 +61,10 @@ def test_stream_deletions_do_not_depend_on_batches(spark, data_root, out_dir):
     base = str(data_root / "odd" / "ledger.parquet")
     removals = read_removals(spark, str(data_root / "odd" / "removals.parquet"))
     arriving = os.path.join(out_dir, "requests")
-    versions, checkpoint = os.path.join(out_dir, "versions"), os.path.join(out_dir, "checkpoint")
+    root, checkpoint = os.path.join(out_dir, "store"), os.path.join(out_dir, "checkpoint")
+    store.begin(spark, root, base)
     for _ in _split(removals, arriving, 4, "requested_at"):
-        start_stream_deletions(spark, arriving, base, versions, checkpoint, available_now=True).awaitTermination()
-    got = current_ledger(spark, base, versions)
+        start_stream_deletions(spark, arriving, root, checkpoint, available_now=True).awaitTermination()
+    got = store.current_ledger(spark, root).select(*LEDGER_COLUMNS)
     want = deletion.delete_transactions(read_stored(spark, base), removals)
     assert same_rows(got.collect(), want.select(*LEDGER_COLUMNS).collect())
-
-
-def test_requests_for_unknown_ids_do_not_rewrite(spark, data_root, out_dir):
-    import datetime as dt
-
-    from helpers import removals_df
-
-    base = str(data_root / "odd" / "ledger.parquet")
-    arriving = os.path.join(out_dir, "requests")
-    versions, checkpoint = os.path.join(out_dir, "versions"), os.path.join(out_dir, "checkpoint")
-    # Made-up ids that name no stored transaction.
-    unknown = removals_df(spark, [("no-such-id", dt.datetime(2025, 1, 1)), ("ABC...", dt.datetime(2025, 1, 2))])
-    unknown.write.parquet(arriving)
-    start_stream_deletions(spark, arriving, base, versions, checkpoint, available_now=True).awaitTermination()
-    folders = os.listdir(versions)
-    assert len(folders) == 1
-    assert sorted(os.listdir(os.path.join(versions, folders[0]))) == ["outcomes"]
-    assert current_ledger(spark, base, versions).count() == read_stored(spark, base).count()
-
-
-def test_deletions_rewrite_only_touched_months(spark, data_root, out_dir):
-    import datetime as dt
-
-    from helpers import removals_df
-    from sparkledger.sources.ledger import save_ledger
-
-    base = os.path.join(out_dir, "base")
-    save_ledger(read_stored(spark, str(data_root / "odd" / "ledger.parquet")), base)
-    months_before = sorted(p for p in os.listdir(base) if p.startswith("month_start="))
-    victim = (
-        read_stored(spark, base)
-        .where("month_start = date'2024-03-01'")
-        .select("transaction_id")
-        .orderBy("transaction_id")
-        .first()[0]
-    )
-    arriving = os.path.join(out_dir, "requests")
-    versions, checkpoint = os.path.join(out_dir, "versions"), os.path.join(out_dir, "checkpoint")
-    removals_df(spark, [(victim, dt.datetime(2025, 1, 1))]).write.parquet(arriving)
-    start_stream_deletions(spark, arriving, base, versions, checkpoint, available_now=True).awaitTermination()
-
-    (version,) = os.listdir(versions)
-    rewritten = sorted(p for p in os.listdir(os.path.join(versions, version, "months")) if p.startswith("month_start="))
-    assert rewritten == ["month_start=2024-03-01"]
-    got = current_ledger(spark, base, versions)
-    want = read_stored(spark, base).where(F.col("transaction_id") != victim).select(*LEDGER_COLUMNS)
-    assert same_rows(got.collect(), want.collect())
-    assert len(months_before) > 1
