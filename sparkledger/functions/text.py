@@ -21,6 +21,11 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+def single_spaced(c: Column | str) -> Column:
+    """Stripped text with every inner run of white space as one space."""
+    return F.regexp_replace(strip_space(c), f"{_SPACE}+", " ")
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Stripped text, or null when nothing is left."""
     s = strip_space(c)

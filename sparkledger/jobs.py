@@ -20,11 +20,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkledger.operators import deletion, ingest, metrics, quality, selection
-from sparkledger.plans import pages, reports, store
+from sparkledger.plans import migration, pages, reports, store
 from sparkledger.schema import LEDGER_COLUMNS
 from sparkledger.session import fresh_folder
 from sparkledger.sources import exports
 from sparkledger.sources.ledger import partitioned_for_storage, read_stored, with_parsed_times
+from sparkledger.sources.ledger import save_ledger as save_copy
 from sparkledger.sources.raw import read_entries, read_removals
 from sparkledger.streaming.changes import start_stream_deletions, start_stream_ingest
 from sparkledger.streaming.dashboard import latest_dashboard, start_live_dashboard
@@ -80,6 +81,22 @@ def save_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return partitioned_for_storage(store.current_ledger(spark, root))
 
 
+def migrate_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Moves the stored ledger into typed storage; sets aside rows that break the entry rules."""
+    root = out_dir or fresh_folder(spark, "migrated")
+    return migration.migrate(stored_ledger(spark, data_dir), f"{root}/ledger", f"{root}/quarantine")
+
+
+def unify_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores a copy of the ledger with one spelling per category; returns the names replaced."""
+    root = out_dir or fresh_folder(spark, "unified")
+    ledger = stored_ledger(spark, data_dir)
+    migration.preferred_names(ledger).write.parquet(f"{root}/names")
+    names = spark.read.parquet(f"{root}/names")
+    save_copy(migration.with_preferred_names(ledger, names), f"{root}/ledger")
+    return names
+
+
 # ------------------------------------------------------------- selections
 
 
