@@ -61,11 +61,15 @@ def log_ratios(docs: DataFrame, is_target: str) -> np.ndarray:
     return np.log(target / target.sum()) - np.log(raw / raw.sum())
 
 
-def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0) -> DataFrame:
+def resample(
+    docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0, most_targets: int = 20_000
+) -> DataFrame:
     """``doc_id, log_weight, sample_key, kept`` for every document.
 
     ``labels`` marks good documents (``quality`` 1 and ``toxic`` not 1), the
-    target.  ``kept`` marks the sample: ``share`` of all documents, or without
+    target; its model is fitted on ``most_targets`` of them at most, drawn by a
+    hash, so that their ids can go to every task and no text is moved.  The model
+    of all text counts every document.  ``kept`` marks the sample: ``share`` of all documents, or without
     it the share of good ones among the labelled.  Texts without words have
     weight 0.  The noise depends on ``seed`` and doc_id only.  Without any good
     document there is no target, and everything is kept.
@@ -75,7 +79,8 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, see
     if share is None:
         share = marks.agg(F.avg(F.col("__good").cast("int"))).first()[0] or 1.0
     texts = docs.select("doc_id", "text")
-    ratios = log_ratios(texts.join(marks, "doc_id", "left"), "coalesce(__good, false)")
+    targets = marks.where("__good").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(most_targets)
+    ratios = log_ratios(texts.join(F.broadcast(targets), "doc_id", "left"), "coalesce(__good, false)")
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     @F.pandas_udf("double")

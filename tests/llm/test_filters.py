@@ -47,6 +47,8 @@ def test_sample_prefers_text_like_the_good(spark):
     assert len(got) == len(rows)
     good = [got[k] for k in range(200) if k % 4]
     assert sum(good) >= 0.95 * len(good) and not any(got[k] for k in range(0, 200, 4))
+    few = quality.resample(docs, marks, most_targets=20).where("kept").select("doc_id").collect()
+    assert sum(r.doc_id % 4 > 0 for r in few if r.doc_id is not None) >= 0.9 * len(good)
     tenth = quality.resample(docs, marks, share=0.1)
     assert tenth.where("kept").count() == round(0.1 * len(rows))
     assert quality.resample(docs.limit(0), marks).count() == 0
