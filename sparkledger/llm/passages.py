@@ -33,10 +33,11 @@ from sparkledger.llm.words import mixed, ngram_hashes, word_hashes
 
 PARAGRAPH = 26
 SPACING = 25
-CONTEXT = 12
+#: A repeated passage starts and ends at most this many words beyond a paragraph in it.
+CONTEXT = SPACING - 1
 SHINGLE = 5
-#: Words of a repeated passage that are seen at least, if it has 50 or more.
-SEEN = PARAGRAPH + CONTEXT
+#: Ranges with fewer words than this stay.
+SEEN = 38
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 

@@ -116,7 +116,7 @@ def test_repeated_passages_are_cut_but_for_the_first(spark):
         left = got[k].text.split()
         assert got[k].kept_in == [1] and 45 <= got[k].removed_words <= 62
         assert left[:150] == before[k].split()[:150] and left[-90:] == before[k].split()[-90:]
-    assert got[30].text.split() == [] or len(got[30].text.split()) < 30
+    assert got[30].text.split() == []
 
 
 def test_a_passage_with_a_changed_word_is_found(spark):
