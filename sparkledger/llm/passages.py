@@ -1,26 +1,23 @@
 """Removing passages that repeat across documents.
 
-A document is covered with overlapping paragraphs of ``PARAGRAPH`` words that
-start where a hash of the text is smallest within ``SPACING`` words.  The
-starts depend on the text alone, so a passage of ``PARAGRAPH + SPACING - 1``
-words has a whole paragraph in common wherever it is repeated.
-
-Each paragraph's band key joins the smallest values of two hashes over its
-five-word shingles.  Paragraphs of similarity ``s`` share a key with chance
-``s**2``, equal ones always; a repeated passage holds several paragraphs, each
-a further chance.  Paragraphs that share a key are compared with the first of
-them, and those with a Jaccard similarity of 0.8 or more form a component, of
-which the first is kept.
-
-One-byte codes of a paragraph's words, and of ``CONTEXT`` words on both sides,
-travel with it: they give its exact shingles, and show how far the repeated
-passage goes on beyond the paragraph.
+Two passages of 50 words or more whose five-word shingles have a Jaccard
+similarity of 0.8 have ``RUN`` equal words in a row somewhere.  Each text gives
+the hashes of ``SEED``-word runs that are smallest within their surroundings;
+every ``RUN`` words hold a whole one, the same wherever they are repeated, so
+no such pair goes unseen.
+
+A document is compared with the first one that has the same seed, over the
+whole of both texts: equal runs that follow each other in both are joined
+across changed words as long as the similarity holds.
+
+Texts are compared as one-byte codes of their words.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,13 +28,13 @@ from pyspark.sql import functions as F
 from sparkledger.llm.storage import stored
 from sparkledger.llm.words import mixed, ngram_hashes, word_hashes
 
-PARAGRAPH = 26
-SPACING = 25
-#: A repeated passage starts and ends at most this many words beyond a paragraph in it.
-CONTEXT = SPACING - 1
 SHINGLE = 5
-#: Ranges with fewer words than this stay.
-SEEN = 38
+RUN = 25
+SEED = 9
+#: Longer insertions between two repeated runs are text of their own and stay.
+GAP = 5
+#: Equal words from the first to the last that a similar passage of 50 words has at least.
+SEEN = 45
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -52,7 +49,7 @@ def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     return values
 
 
-def paragraph_starts(order: np.ndarray, spacing: int) -> np.ndarray:
+def least_within(order: np.ndarray, spacing: int) -> np.ndarray:
     """Positions that have the smallest value within some run of ``spacing``."""
     spacing = min(spacing, len(order))
     least = sliding(order, spacing, np.minimum)
@@ -61,106 +58,191 @@ def paragraph_starts(order: np.ndarray, spacing: int) -> np.ndarray:
     return np.flatnonzero(sliding(around, spacing, np.maximum) == order)
 
 
-def paragraphs(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts (in words), band keys and word codes of a text's paragraphs."""
-    words = word_hashes((text or b"").lower())
-    if len(words) < PARAGRAPH:
-        return np.empty(0, np.int32), np.empty(0, np.int64), np.empty((0, PARAGRAPH + 2 * CONTEXT), np.uint8)
-    shingles = ngram_hashes(words, SHINGLE)
-    width = PARAGRAPH - SHINGLE + 1
-    least = [sliding(mixed(shingles ^ np.uint64(seed)), width, np.minimum) for seed in (0x51ED27, 0xA3C59AC3)]
-    starts = paragraph_starts(mixed(shingles ^ np.uint64(0x9216D5D9))[: len(least[0])], SPACING)
-    keys = mixed(least[0][starts] ^ mixed(least[1][starts]))
-    # Code 0 stands beyond the ends of the text.
-    codes = np.pad((words % np.uint64(255)).astype(np.uint8) + 1, CONTEXT)
-    around = np.lib.stride_tricks.sliding_window_view(codes, PARAGRAPH + 2 * CONTEXT)[starts]
-    return starts.astype(np.int32), keys.view(np.int64), around
+def word_codes(text: bytes) -> np.ndarray:
+    """One byte for each word of ``text``, whatever its case."""
+    return (word_hashes(text.lower()) % np.uint64(255)).astype(np.uint8)
+
+
+def seeds(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the chosen ``SEED``-word runs."""
+    keys = ngram_hashes(codes.astype(np.uint64), SEED)
+    at = least_within(keys, RUN - SEED + 1) if len(keys) else np.empty(0, np.int64)
+    return keys[at], at
+
+
+def runs_around(codes: np.ndarray, at: np.ndarray, part: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of all runs of ``width`` words that hold one of ``part`` words at one of ``at``."""
+    keys = ngram_hashes(codes.astype(np.uint64), width)
+    starts = np.unique(at[:, None] - np.arange(width - part + 1))
+    starts = starts[(starts >= 0) & (starts < len(keys))]
+    return keys[starts], starts
+
 
+def _equal(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values ``a`` and ``b`` have in common from the start."""
+    size = min(len(a), len(b))
+    other = a[:size] != b[:size]
+    first = int(other.argmax()) if size else 0
+    return first if size and other[first] else size
 
-def _paragraph_table(docs: DataFrame) -> DataFrame:
-    """``key, doc_id, start, codes`` of every paragraph of ``docs``."""
 
-    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _equal_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """``start, end`` in ``a`` and start in ``b`` of runs of equal words, in the order of ``a``."""
+    one, two = (
+        sum(codes[k : len(codes) - SHINGLE + 1 + k].astype(np.int64) << 8 * k for k in range(SHINGLE)) for codes in (a, b)
+    )
+    order = np.argsort(two, kind="stable")
+    low, high = (np.searchsorted(two[order], one, side) for side in ("left", "right"))
+    hits = np.flatnonzero(high > low)
+    runs, k = [], 0
+    while k < len(hits):
+        i = int(hits[k])
+        start, end, other = max(
+            ((i - (back := _equal(a[:i][::-1], b[:j][::-1])), i + _equal(a[i:], b[j:]), j - back)
+             for j in order[low[i] : high[i]].tolist()),
+            key=lambda run: run[1] - run[0],
+        )
+        runs.append((start, end, other))
+        k = int(np.searchsorted(hits, end))
+    return runs
+
+
+def shared_passages(a: np.ndarray, b: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Word ranges of ``a`` that ``b`` has too, but for a few changed words."""
+    if np.array_equal(a, b):
+        return [(0, len(a))]
+    groups: list[list[tuple[int, int, int, int]]] = []
+    for start, end, other in _equal_runs(a, b):
+        stop = other + end - start
+        if groups:
+            _, before, _, before_other = groups[-1][-1]
+            twice = max(0, before - start, before_other - other)
+            if twice < end - start and max(start - before, other - before_other) + twice <= GAP:
+                groups[-1].append((start + twice, end, other + twice, stop))
+                continue
+        groups.append([(start, end, other, stop)])
+    found = []
+    for group in groups:
+        start, end, other, stop = np.array(group).T
+        equal = np.concatenate(([0], np.cumsum(np.maximum(end - start - SHINGLE + 1, 0))))
+        k = 0
+        while k < len(group):
+            both = equal[k + 1 :] - equal[k]
+            either = end[k:] - start[k] + stop[k:] - other[k] - 2 * (SHINGLE - 1) - both
+            fits = np.flatnonzero((both >= similarity * either) & (end[k:] - start[k] >= SEEN))
+            if len(fits):
+                found.append((int(start[k]), int(end[k + fits[-1]])))
+                k += int(fits[-1])
+            k += 1
+    return found
+
+
+def _coded(docs: DataFrame) -> DataFrame:
+    """``doc_id, codes`` of every text that is long enough to hold a passage."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                found = [paragraphs(text) for text in part.column("text").to_pylist()]
-                starts, keys, codes = (np.concatenate(column) for column in zip(*found))
-                ids = np.repeat(np.asarray(part.column("doc_id")), [len(f[0]) for f in found])
-                width = pa.binary(codes.shape[1])
-                packed = pa.FixedSizeBinaryArray.from_buffers(width, len(keys), [None, pa.py_buffer(codes.tobytes())])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(ids), pa.array(starts), packed.cast(pa.binary())],
-                    ["key", "doc_id", "start", "codes"],
-                )
+            codes = [word_codes(text.as_py()).tobytes() for text in batch.column("text")]
+            coded = pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(codes, pa.binary())], ["doc_id", "codes"])
+            yield coded.filter(pa.array([len(c) >= SEEN for c in codes], pa.bool_()))
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")
     )
-    return texts.mapInArrow(cover, "key long, doc_id long, start int, codes binary")
-
-
-def _shared_extent(similarity: float):
-    """How far a paragraph's match with the first of its component reaches, or null."""
-
-    @F.pandas_udf("struct<before:int,after:int>")
-    def extent(codes: pd.Series, first: pd.Series) -> pd.DataFrame:
-        width = PARAGRAPH + 2 * CONTEXT
-        a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, width) for s in (codes, first))
-        same = (a == b) & (a > 0)
-        inner = slice(CONTEXT, CONTEXT + PARAGRAPH)
-        # Running products count the equal words next to the paragraph.
-        before = np.cumprod(same[:, :CONTEXT][:, ::-1], axis=1).sum(axis=1)
-        after = np.cumprod(same[:, inner.stop :], axis=1).sum(axis=1)
-        similar = same[:, inner].all(axis=1)
-        for k in np.flatnonzero(~similar):
-            one, two = (
-                {row[n : n + SHINGLE].tobytes() for n in range(PARAGRAPH - SHINGLE + 1)}
-                for row in (a[k, inner], b[k, inner])
-            )
-            similar[k] = len(one & two) >= similarity * len(one | two)
-        found = pd.DataFrame({"before": before, "after": after}).astype("Int32")
-        found.loc[~similar] = pd.NA
-        return found
+    return texts.mapInArrow(code, "doc_id long, codes binary")
 
-    # A filter on the result would otherwise compare everything a second time.
-    return extent.asNondeterministic()
+
+def _keyed(coded: DataFrame, part: int, width: int) -> DataFrame:
+    """``key, doc_id, at`` of the seeds of ``coded``, or of longer runs around the ``part`` words at its ``at``."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                rows = batch.slice(first, 500)
+                texts = [np.frombuffer(c.as_py(), np.uint8) for c in rows.column("codes")]
+                if width > SEED:
+                    found = [runs_around(c, np.array(at.as_py()), part, width) for c, at in zip(texts, rows.column("at"))]
+                else:
+                    found = [seeds(c) for c in texts]
+                hashes, at = (np.concatenate(column) for column in zip(*found))
+                ids = np.repeat(np.asarray(rows.column("doc_id")), [len(f[0]) for f in found])
+                columns = [pa.array(hashes.view(np.int64)), pa.array(ids), pa.array(at.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "at"])
+
+    return coded.mapInArrow(keys, "key long, doc_id long, at int")
+
+
+def _matches(pairs: DataFrame, coded: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id, start, end, kept_in``: what the documents of each pair have in common."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, kept, *codes in zip(*(batch.column(c) for c in ("doc_id", "kept_in", "codes", "kept_codes"))):
+                a, b = (np.frombuffer(c.as_py(), np.uint8) for c in codes)
+                rows += [(doc.as_py(), start, end, kept.as_py()) for start, end in shared_passages(a, b, similarity)]
+            if rows:
+                kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64())
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "kept_in"])
+
+    kept = coded.select(F.col("doc_id").alias("kept_in"), F.col("codes").alias("kept_codes"))
+    both = pairs.join(coded, "doc_id").join(kept, "kept_in")
+    return both.mapInArrow(compare, "doc_id long, start int, end int, kept_in long")
 
 
 def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id, start, end, kept_in``: word ranges that an earlier document has too.
 
-    ``kept_in`` is the document whose copy is kept, the one with the smallest
-    doc_id.  Ranges of one document overlap.
+    ``kept_in`` is the document whose copy is kept.  Ranges of one document
+    may overlap.
     """
-    table = _paragraph_table(docs)
-    first = (
-        table.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "start", "codes")).alias("first"), F.max("doc_id").alias("last"))
-        .where("last > first.doc_id")
-        .select("key", F.col("first.doc_id").alias("kept_in"), F.col("first.codes").alias("first_codes"))
-    )
-    pairs = table.join(stored(first, "first-paragraphs"), "key").where("doc_id > kept_in")
-    found = pairs.select(
-        "doc_id", "start", "kept_in", _shared_extent(similarity)("codes", "first_codes").alias("shared")
-    ).where("shared.before IS NOT NULL")
-    return found.select(
-        "doc_id",
-        (F.col("start") - F.col("shared.before")).alias("start"),
-        (F.col("start") + PARAGRAPH + F.col("shared.after")).alias("end"),
-        "kept_in",
-    )
+    coded = stored(_coded(docs), "word-codes")
+    found: list[DataFrame] = []
+    part = 0
+    for width in (SEED,):
+        keyed = _keyed(coded, part, width)
+        first = (
+            keyed.groupBy("key").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
+            .where("last > kept_in").select("key", "kept_in")
+        )
+        shared = stored(keyed.join(stored(first, "first-holders"), "key").where("doc_id > kept_in"), "shared-runs")
+        pairs = shared.select("doc_id", "kept_in").distinct()
+        found.append(stored(_matches(pairs, coded.select("doc_id", "codes"), similarity), "matches"))
+        if width < SEED:
+            matches = reduce(DataFrame.unionAll, found)
+            # A document that shares runs with an earlier one may not keep its copy.
+            kept = matches.join(shared.select(F.col("doc_id").alias("kept_in")), "kept_in", "left_anti")
+            ranges = kept.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+            # A match explains the runs whose middle it covers; those at its ends may go on for a word by chance.
+            unexplained = shared.groupBy("doc_id").agg(F.collect_set("at").alias("at")).join(ranges, "doc_id", "left").select(
+                "doc_id",
+                F.expr(f"filter(at, x -> ranges IS NULL OR NOT exists(ranges, r -> r.start <= x + {width // 2} AND x + {width // 2} < r.end))").alias("at"),
+            )
+            coded = stored(unexplained.where("size(at) > 0").join(coded.select("doc_id", "codes"), "doc_id"), "unexplained-runs")
+        part = width
+    return reduce(DataFrame.unionAll, found)
+
 
+def _chosen(ranges: list, words: int) -> tuple[list[list[int]], list[int]]:
+    """Ranges to cut from a text of so many words, joined, and the documents that keep their copies.
 
-def _cut(text: bytes, ranges: list) -> tuple[str, list[dict], int]:
-    """The text without the long ranges, those ranges, and their number of words."""
-    spans: list[list[int]] = []
-    for start, end in sorted((r["start"], r["end"]) for r in ranges):
-        if spans and start <= spans[-1][1]:
-            spans[-1][1] = max(end, spans[-1][1])
-        else:
-            spans.append([start, end])
-    spans = [s for s in spans if s[1] - s[0] >= SEEN]
+    The earliest document comes first.  A later one has to add more than a few
+    words, which can follow a passage twice by chance, or hold the whole text.
+    """
+    covered, kept_in = np.zeros(words + 1, bool), []
+    for kept, start, end in sorted((r["kept_in"], r["start"], r["end"]) for r in ranges):
+        new = end - start - int(covered[start:end].sum())
+        if new > GAP or new and end - start == words:
+            covered[start:end] = True
+            kept_in.append(kept)
+    edges = np.flatnonzero(np.diff(covered, prepend=False))
+    return edges.reshape(-1, 2).tolist(), sorted(set(kept_in))
+
+
+def _cut(text: bytes, ranges: list) -> tuple[str, list[dict], int, list[int]]:
+    """The text without the ranges, those ranges, their number of words, and who keeps them."""
+    spans, kept_in = _chosen(ranges, len(text.split())) if len(ranges) else ([], [])
     kept, reached, span = [], 0, 0
     for k, word in enumerate(_WORD.finditer(text) if spans else ()):
         if k == spans[span][0]:
@@ -171,7 +253,7 @@ def _cut(text: bytes, ranges: list) -> tuple[str, list[dict], int]:
             if span == len(spans):
                 break
     cut = b"".join((*kept, text[reached:])).decode("utf-8", "replace")
-    return cut, [{"start": a, "end": b} for a, b in spans], sum(b - a for a, b in spans)
+    return cut, [{"start": a, "end": b} for a, b in spans], sum(b - a for a, b in spans), kept_in
 
 
 def without_repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -179,22 +261,21 @@ def without_repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataF
 
     Adds ``removed`` (word ranges of the original text), ``removed_words`` and
     ``kept_in`` (the documents that keep the copies, in order).  Passages of 50
-    words or more are found; shorter repeats stay.  A copy of a whole document
-    is left with an empty text.  Null texts, texts under 26 words and rows
-    without a doc_id stay as they are.  Columns of these names are replaced.
+    words or more are found, also with a few words changed; repeats under 45
+    words stay.  A copy of a whole document is left with an empty text.  Null
+    texts, texts under 45 words and rows without a doc_id stay as they are.  Columns of these names are replaced.
     """
 
-    @F.pandas_udf("struct<text:string,removed:array<struct<start:int,end:int>>,words:int>")
+    @F.pandas_udf("struct<text:string,removed:array<struct<start:int,end:int>>,words:int,kept_in:array<long>>")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         rows = [_cut(text, found) for text, found in zip(texts, ranges)]
-        return pd.DataFrame(rows, columns=["text", "removed", "words"])
+        return pd.DataFrame(rows, columns=["text", "removed", "words", "kept_in"])
 
     found = repeated_passages(docs, similarity).groupBy(F.col("doc_id").alias("__doc")).agg(
-        F.collect_list(F.struct("start", "end")).alias("__ranges"),
-        F.array_sort(F.collect_set("kept_in")).alias("kept_in"),
+        F.collect_list(F.struct("start", "end", "kept_in")).alias("__ranges")
     )
     joined = docs.drop("removed", "removed_words", "kept_in").join(found, F.col("doc_id") == F.col("__doc"), "left")
-    empty = F.array().cast("array<struct<start:int,end:int>>")
+    empty = F.array().cast("array<struct<start:int,end:int,kept_in:bigint>>")
     result = cut.asNondeterministic()(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), F.coalesce("__ranges", empty))
     joined = joined.withColumn("__cut", result)
     changed: Column = F.col("__cut.words") > 0
@@ -203,5 +284,5 @@ def without_repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataF
           for c in docs.columns if c not in ("removed", "removed_words", "kept_in")],
         F.col("__cut.removed").alias("removed"),
         F.col("__cut.words").alias("removed_words"),
-        F.when(changed, F.col("kept_in")).otherwise(F.array().cast("array<long>")).alias("kept_in"),
+        F.col("__cut.kept_in").alias("kept_in"),
     )

@@ -126,3 +126,20 @@ def test_a_passage_with_a_changed_word_is_found(spark):
         [(1, f"{prose(1, 80)} {' '.join(passage)}"), (2, f"{prose(2, 80)} {' '.join(changed)}")], DOC
     )
     assert passages.without_repeated_passages(docs).where("doc_id = 2").first().removed_words > 60
+
+
+def test_nothing_is_left_of_copied_documents(spark):
+    rows = [(k % 40 + 100 * (k // 40), prose(k % 40, 60 + 7 * (k % 40))) for k in range(80)]
+    cut = passages.without_repeated_passages(spark.createDataFrame(rows, DOC)).where("doc_id >= 100")
+    assert [r.text.split() for r in cut.collect()] == [[]] * 40
+
+
+def test_short_passages_with_a_changed_word_are_found(spark):
+    rows = []
+    for k in range(40):
+        passage = prose(1000 + k, 50).split()
+        changed = [*passage[: 5 + k], "other", *passage[6 + k :]]
+        rows += [(k, f"{prose(k, 70)} {' '.join(passage)} {prose(100 + k, 40)}")]
+        rows += [(100 + k, f"{prose(200 + k, 33)} {' '.join(changed)} {prose(300 + k, 70)}")]
+    cut = passages.without_repeated_passages(spark.createDataFrame(rows, DOC)).where("doc_id >= 100").collect()
+    assert all(45 <= r.removed_words <= 53 and r.kept_in == [r.doc_id - 100] for r in cut)
