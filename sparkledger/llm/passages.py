@@ -10,6 +10,11 @@ A document is compared with the first one that has the same seed, over the
 whole of both texts: equal runs that follow each other in both are joined
 across changed words as long as the similarity holds.
 
+That first document may hold a different text around the seed.  Seeds that no
+match explains are therefore compared again, with the first of those documents
+that share the ``RUN`` words around them, and at last the ``SEEN`` words.
+Documents that share so many always match, so no exact repeat is left.
+
 Texts are compared as one-byte codes of their words.
 """
 
@@ -200,7 +205,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     coded = stored(_coded(docs), "word-codes")
     found: list[DataFrame] = []
     part = 0
-    for width in (SEED,):
+    for width in (SEED, RUN, SEEN):
         keyed = _keyed(coded, part, width)
         first = (
             keyed.groupBy("key").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
@@ -209,7 +214,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         shared = stored(keyed.join(stored(first, "first-holders"), "key").where("doc_id > kept_in"), "shared-runs")
         pairs = shared.select("doc_id", "kept_in").distinct()
         found.append(stored(_matches(pairs, coded.select("doc_id", "codes"), similarity), "matches"))
-        if width < SEED:
+        if width < SEEN:
             matches = reduce(DataFrame.unionAll, found)
             # A document that shares runs with an earlier one may not keep its copy.
             kept = matches.join(shared.select(F.col("doc_id").alias("kept_in")), "kept_in", "left_anti")

@@ -143,3 +143,15 @@ def test_short_passages_with_a_changed_word_are_found(spark):
         rows += [(100 + k, f"{prose(200 + k, 33)} {' '.join(changed)} {prose(300 + k, 70)}")]
     cut = passages.without_repeated_passages(spark.createDataFrame(rows, DOC)).where("doc_id >= 100").collect()
     assert all(45 <= r.removed_words <= 53 and r.kept_in == [r.doc_id - 100] for r in cut)
+
+
+def test_copies_are_found_behind_different_earlier_texts(spark):
+    rows = []
+    for k in range(20):
+        passage = prose(1000 + k, 60).split()
+        # Earlier documents have a half each, which is too short to count as repeated.
+        rows += [(k, f"{prose(k, 60)} {' '.join(passage[:34])}"), (100 + k, f"{' '.join(passage[26:])} {prose(100 + k, 60)}")]
+        rows += [(n + k, f"{prose(n + k, 50)} {' '.join(passage)} {prose(n + k + 50, 50)}") for n in (200, 300, 400)]
+    cut = {r.doc_id: r for r in passages.without_repeated_passages(spark.createDataFrame(rows, DOC)).collect()}
+    assert all(r.removed_words == 0 for k, r in cut.items() if k < 300)
+    assert all(60 <= r.removed_words <= 62 and r.kept_in == [200 + k % 100] for k, r in cut.items() if k >= 300)
