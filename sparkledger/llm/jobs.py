@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.llm import (
+    alignment,
+    conversations,
     decontamination,
     embeddings,
     language,
     packing,
     passages,
     quality,
+    repeats,
     sharding,
     simhash,
     token_files,
@@ -101,3 +104,27 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's weight against the good ones, and whether it is sampled."""
     return quality.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings that earlier ones have."""
+    docs = _table(spark, data_dir, "documents")
+    removed = F.expr("aggregate(removed, 0L, (n, x) -> n + x.end - x.start)")
+    return repeats.without_earlier_strings(docs).select(
+        "doc_id",
+        (F.octet_length("kept") + removed).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of all conversations, which share their openings by the hundred."""
+    turns = conversations.ordered_turns(_table(spark, data_dir, "conversations"))
+    return conversations.prefix_trie(conversations.with_shared_openings(turns))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return alignment.align_tokenizers(_table(spark, data_dir, "documents"))

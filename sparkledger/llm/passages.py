@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.llm.storage import stored
-from sparkledger.llm.words import mixed, ngram_hashes, word_hashes
+from sparkledger.llm.words import ngram_hashes, sliding, word_hashes
 
 SHINGLE = 5
 RUN = 25
@@ -44,16 +44,6 @@ SEEN = 45
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
-    """``choose`` (minimum or maximum) over every run of ``width`` values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = choose(values[:-step], values[step:])
-        done += step
-    return values
-
-
 def least_within(order: np.ndarray, spacing: int) -> np.ndarray:
     """Positions that have the smallest value within some run of ``spacing``."""
     spacing = min(spacing, len(order))

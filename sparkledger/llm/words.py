@@ -54,11 +54,22 @@ def _hashes(piece: bytes) -> np.ndarray:
     inside = np.concatenate(([False], (data != 32) & ((data < 9) | (data > 13)), [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.empty(0, np.uint64)
+    return span_hashes(byte_sums(data), starts, ends) if len(starts) else np.empty(0, np.uint64)
+
+
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of ``data``, from which ``span_hashes`` reads hashes of any part of it."""
     powers, inverses = _powers(len(data) + 1)
     running = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=running[1:])
+    return running, inverses[: len(data) + 1]
+
+
+def span_hashes(
+    sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray | slice, ends: np.ndarray | slice
+) -> np.ndarray:
+    """A 64-bit hash of the bytes from each of ``starts`` to each of ``ends``."""
+    running, inverses = sums
     return mixed((running[ends] - running[starts]) * inverses[starts])
 
 
@@ -84,3 +95,13 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         total = total * _MULTIPLIER + hashes[k : len(hashes) - n + 1 + k]
     return mixed(total)
+
+
+def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
+    """``choose`` (minimum or maximum) over every run of ``width`` values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = choose(values[:-step], values[step:])
+        done += step
+    return values
