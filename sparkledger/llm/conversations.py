@@ -51,27 +51,6 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
     )
 
 
-def with_shared_openings(turns: DataFrame, opening: str = "conv_id - conv_id % 100") -> DataFrame:
-    """Ordered turns in which each conversation takes its first few from another one.
-
-    Conversation ``c`` begins with the first ``crc32(c) % 6`` turns of the one
-    that ``opening`` names, if there is one, and goes on with its own turns after
-    as many.  Conversations left without a turn keep one row, at place -1.
-    """
-    taken = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 6
-    convs = turns.select("conv_id").distinct().select("conv_id", taken.alias("taken"), F.expr(opening).alias("source"))
-    heads = turns.where("place < 5").select(F.col("conv_id").alias("source"), "place", "turn_key", "n_chars")
-    taken_turns = convs.join(heads, "source").where("place < taken")
-    lengths = heads.groupBy("source").agg(F.count(F.lit(1)).alias("available"))
-    moved = convs.join(lengths, "source", "left").select(
-        "conv_id", "taken", F.least("taken", F.coalesce("available", F.lit(0))).alias("begin")
-    )
-    own = turns.join(moved, "conv_id").where("place >= taken").withColumn("place", F.expr("place - taken + begin"))
-    columns = [F.col(c) for c in ("conv_id", "place", "turn_key", "n_chars")]
-    none = moved.select("conv_id", F.lit(-1).alias("place"), F.lit(None).cast("binary").alias("turn_key"), F.lit(0).alias("n_chars"))
-    return reduce(DataFrame.unionByName, (taken_turns.select(columns), own.select(columns), none))
-
-
 def _bits(members: int) -> Iterator[int]:
     while members:
         low = members & -members
@@ -112,12 +91,12 @@ def _nodes_by_shard(turns: DataFrame) -> DataFrame:
         held = 0
         for batch in batches:
             for conv, place, key, chars in zip(*(column.to_pylist() for column in batch.columns)):
-                if place < 0:
+                if not convs or convs[-1][0] != conv:
                     if len(convs) == SHARD or held > MOST_TURNS:
                         yield from rows(convs)
                         convs, held = [], 0
                     convs.append((conv, []))
-                else:
+                if place is not None:
                     convs[-1][1].append((key, chars))
                     held += 1
         if convs:
@@ -198,7 +177,7 @@ def _subtree_sums(nodes: DataFrame) -> DataFrame:
 
 
 def prefix_trie(turns: DataFrame) -> DataFrame:
-    """The trie of all conversations in ``turns`` (as from ``with_shared_openings``), a row per node.
+    """The trie of all conversations in ``turns`` (as from ``ordered_turns``), a row per node.
 
     A node stands for a sequence of first turns; the root stands for none.
     ``conv_id``, its smallest member, and ``depth`` name a node, and
@@ -209,8 +188,9 @@ def prefix_trie(turns: DataFrame) -> DataFrame:
     cache of shared beginnings saves.  ``ends_sha256`` is the hash of the ids
     that end there, joined by commas.
 
-    Each conversation needs a row at place -1.  Without any, there is no node.
-    One conversation is read by one task, piece by piece.
+    A conversation without a turn is a row with a null ``place``; it ends at the
+    root.  Without any conversation, there is no node.  One conversation is read
+    by one task.
     """
     merged = stored(_merged(_nodes_by_shard(turns)), "trie-nodes")
     above = merged.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from sparkledger.llm import (
     alignment,
-    conversations,
     decontamination,
     embeddings,
     language,
@@ -119,12 +118,6 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trie of all conversations, which share their openings by the hundred."""
-    turns = conversations.ordered_turns(_table(spark, data_dir, "conversations"))
-    return conversations.prefix_trie(conversations.with_shared_openings(turns))
-
-
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers match in every document."""
     return alignment.align_tokenizers(_table(spark, data_dir, "documents"))
