@@ -25,15 +25,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from sparkledger.llm.storage import stored
-from sparkledger.llm.tokens import default_tokenizer, encoder
+from sparkledger.llm.tokens import default_tokenizer
 
 PIECE_FILE = "piece_bpe_32k.model"
 #: Bytes of text that are aligned together.
 BLOCK = 6 << 20
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
+#: How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _TEXT = pa.struct([
     ("digest", pa.binary()), *((name, pa.int64()) for name in MEASURES[:4]), ("groups_sha256", pa.string()),
 ])
@@ -60,14 +65,14 @@ class Aligner:
     """Tokenises texts twice and aligns the tokens."""
 
     def __init__(self, tokenizer: str, pieces: str):
-        self.a = encoder(tokenizer)
         self.b = SentencePieceProcessor(model_file=pieces)
         letters = _byte_letters()
-        vocabulary = {i: token for token, i in self.a.tokenizer.get_vocab().items()}
-        self.bytes_a = [
-            bytes(letters[x] for x in token) if set(token) <= letters.keys() else token.encode()
-            for token in (vocabulary.get(i, "") for i in range(max(vocabulary) + 1))
-        ]
+        vocabulary = Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=False)
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if set(token) <= letters.keys()}
+        # Ids are numbered in the order of their merges, which is all that this faster encoder needs.
+        self.a = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        tokens = {i: token for token, i in ranks.items()}
+        self.bytes_a = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [
             bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
@@ -84,7 +89,7 @@ class Aligner:
 
     def ids(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Both sides' ids; none unless both give back the text after a space."""
-        a = self.a.encode(" " + text, 0)[:-1]
+        a = np.array(self.a.encode_ordinary(" " + text), np.uint32)
         b = np.array(self.b.encode(text, num_threads=1), np.uint32)
         whole = b" " + text.encode()
         for found, table in ((a, self.bytes_a), (b, self.bytes_b)):
@@ -137,7 +142,8 @@ def _aligned(texts: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
     def block(number: int, found: list[tuple]) -> pa.RecordBatch:
         tool = aligner(tokenizer, pieces)
         rows, links = tool.align([ids for _, _, ids in found])
-        pairs, at = np.unique(links, return_inverse=True)
+        coded = pa.array(links).dictionary_encode()
+        pairs, at = np.asarray(coded.dictionary), np.asarray(coded.indices)
         copies = np.repeat([copies for _, copies, _ in found], [row[3] for row in rows])
         # Counts stay exact: a double holds whole numbers up to 2**53.
         counts = np.bincount(at, copies, len(pairs)).astype(np.int64)

@@ -32,6 +32,8 @@ PIECE = 24
 
 _SHALLOW = 16
 _CHUNK = 1 << 18
+# Stretches overlap, which general compression of shuffled rows hardly uses.
+_CODEC = pa.Codec("zstd", compression_level=1)
 _BYTE_LIMITS = np.array([1 << 8 * k for k in range(1, 8)], np.uint64)
 
 
@@ -231,10 +233,10 @@ def _shared_texts(docs: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
         at = at[np.argsort(runs.key[at])]
         for bucket, a, b in zip(*(x.tolist() for x in _dealt(runs.key[at], buckets))):
             here = at[a:b]
-            text = runs.data[ranges(runs.start[here], runs.count[here] + LENGTH - 1)]
+            text = _CODEC.compress(runs.data[ranges(runs.start[here], runs.count[here] + LENGTH - 1)], asbytes=True)
             values = (
                 bucket, docs["block"][0].as_py(), runs.name[here].tobytes(), runs.count[here].astype("<u4").tobytes(),
-                ids[runs.doc[here]].tobytes(), text.tobytes(), b"",
+                ids[runs.doc[here]].tobytes(), text, b"",
             )
             for name, value in zip(_TEXTS.names, values):
                 rows[name].append(value)
@@ -243,11 +245,18 @@ def _shared_texts(docs: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     return _table(rows, _TEXTS)
 
 
+def _covered(counts: np.ndarray) -> int:
+    """Bytes of text in stretches of so many strings."""
+    return int(counts.sum(dtype=np.int64)) + len(counts) * (LENGTH - 1)
+
+
 def _earlier_strings(stretches: pa.Table) -> pa.Table:
     """For each stretch, which of its strings a document before its own has (one bit each)."""
     counts = _arrays(stretches["counts"], "<u4").astype(np.int64)
     sizes = counts + LENGTH - 1
-    data = np.frombuffer(b"".join((*stretches["text"].to_pylist(), bytes(8))), np.uint8)
+    packed = zip(stretches["text"].to_pylist(), stretches["counts"].to_pylist())
+    texts = [_CODEC.decompress(text, _covered(np.frombuffer(count, "<u4")), asbytes=True) for text, count in packed]
+    data = np.frombuffer(b"".join((*texts, bytes(8))), np.uint8)
     starts = ranges(np.cumsum(sizes) - sizes, counts)
     doc = np.repeat(_arrays(stretches["docs"], "<i8"), counts)
     order, new = sort_suffixes(data, starts)
