@@ -9,6 +9,7 @@ reports agree on which rows fall in which period.
 from __future__ import annotations
 
 import calendar
+import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,6 +68,12 @@ def month_bounds(year: int, month: int) -> tuple[str, str]:
     return f"{year:04d}-{month:02d}-01", f"{year:04d}-{month:02d}-{last:02d}"
 
 
+def period_of(today: datetime.date | None, year: int | None, month: int | None = None) -> tuple[int, int]:
+    """``year`` and ``month``, each taken from ``today`` (by default, the current day) where it is missing."""
+    today = today or datetime.date.today()
+    return today.year if year is None else year, today.month if month is None else month
+
+
 # English month names, January first; used by the month labels below.
 MONTH_NAMES = [
     "January", "February", "March", "April", "May", "June",

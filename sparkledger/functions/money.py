@@ -26,6 +26,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def exact_amount(amount: Column | str = "amount") -> Column:
+    """An amount with all its decimals, for sums that must not depend on their order.
+
+    Null for what no such decimal holds: over 24 integer digits, or no finite number.
+    """
+    return _col(amount).try_cast("decimal(38,14)")
+
+
 def exact_sum(amount: Column | str = "amount", when: Column | None = None) -> Column:
     """Sum of an amount column as a double; null when nothing is summed.
 
@@ -109,6 +117,13 @@ def money_text(amount: Column | str) -> Column:
     return _rounded_text(_col(amount).cast("double"), 2)
 
 
+def whole_dollar_label(amount: Column | str) -> Column:
+    """``$1,235``, as above the bars of a chart: rounded half to even, thousands separated."""
+    rounded = F.bround(_col(amount), 0)
+    body = F.concat(F.lit("$"), F.format_number(F.abs(rounded), 0))
+    return F.when(rounded < 0, F.concat(F.lit("-"), body)).otherwise(body)
+
+
 def money_label(amount: Column | str) -> Column:
     """``$1234.50``; a negative amount reads ``-$5.00``."""
     a = _col(amount)

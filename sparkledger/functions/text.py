@@ -47,6 +47,12 @@ def clip(c: Column | str, length: int) -> Column:
     return F.substring(F.coalesce(_col(c), F.lit("")), 1, length)
 
 
+def description_label(c: Column | str = "description") -> Column:
+    """A description as listings show it: a dash where there is none."""
+    d = _col(c)
+    return F.when(d != F.lit(""), d).otherwise(F.lit("-"))
+
+
 def type_label(c: Column | str = "type") -> Column:
     """First character upper-cased, the rest lower-cased (``Expense``)."""
     t = _col(c)

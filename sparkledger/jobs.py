@@ -17,24 +17,36 @@ there, and every other job reads it when given that folder as its data folder.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkledger.operators import deletion, ingest, metrics, quality, selection
-from sparkledger.plans import migration, pages, reports, store
+from sparkledger.functions.dates import month_bounds, year_bounds
+from sparkledger.operators import deletion, history, ingest, metrics, patterns, quality, selection
+from sparkledger.plans import migration, pages, reports, store, typical
+from sparkledger.plans.current_reports import change_reports
+from sparkledger.plans.current_reports import current_monthly_reports as report_figures
+from sparkledger.plans.versions import latest_contents
 from sparkledger.schema import LEDGER_COLUMNS
 from sparkledger.session import fresh_folder
 from sparkledger.sources import exports
-from sparkledger.sources.ledger import partitioned_for_storage, read_stored, with_parsed_times
+from sparkledger.sources.ledger import partitioned_for_storage, path_is_empty, read_stored, with_parsed_times
 from sparkledger.sources.ledger import save_ledger as save_copy
 from sparkledger.sources.raw import read_entries, read_removals
+from sparkledger.streaming.budgets import ALERT, start_budget_alerts
 from sparkledger.streaming.changes import start_stream_deletions, start_stream_ingest
 from sparkledger.streaming.dashboard import latest_dashboard, start_live_dashboard
+from sparkledger.streaming.reports import start_report_changes
 
 
 def ledger_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/ledger.parquet"
 
 
+def booked_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/booked.parquet"
+
+
 def entries_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/entries.parquet"
 
@@ -43,10 +55,13 @@ def removals_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/removals.parquet"
 
 
-def stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger of a data folder, in storage form: that of its store, if it has one."""
+def stored_ledger(spark: SparkSession, data_dir: str, days: tuple[str, str] | None = None) -> DataFrame:
+    """The ledger of a data folder, in storage form: that of its store, if it has one.
+
+    A store reads only the months from the first to the last of ``days``.
+    """
     if store.is_store(spark, data_dir):
-        return store.current_ledger(spark, data_dir).select(*LEDGER_COLUMNS)
+        return store.current_ledger(spark, data_dir, days).select(*LEDGER_COLUMNS)
     return read_stored(spark, ledger_path(data_dir))
 
 
@@ -104,17 +119,17 @@ def filter_date_range(
     spark: SparkSession, data_dir: str, start: str = "2024-03-01", end: str = "2024-04-01"
 ) -> DataFrame:
     """Rows whose business day lies in the closed range."""
-    return selection.filter_date_range(stored_ledger(spark, data_dir), start, end)
+    return selection.filter_date_range(stored_ledger(spark, data_dir, (start, end)), start, end)
 
 
 def filter_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
     """One calendar month's rows."""
-    return selection.filter_month(stored_ledger(spark, data_dir), year, month)
+    return selection.filter_month(stored_ledger(spark, data_dir, month_bounds(year, month)), year, month)
 
 
 def filter_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """One calendar year's rows."""
-    return selection.filter_year(stored_ledger(spark, data_dir), year)
+    return selection.filter_year(stored_ledger(spark, data_dir, year_bounds(year)), year)
 
 
 def filter_transactions(
@@ -172,7 +187,7 @@ def transaction_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_totals(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Income, expenses and net savings of a calendar year."""
-    return metrics.period_totals(stored_ledger(spark, data_dir), year)
+    return metrics.period_totals(stored_ledger(spark, data_dir, year_bounds(year)), year)
 
 
 def balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +224,7 @@ def category_breakdown(
     spark: SparkSession, data_dir: str, year: int = 2024, month: int = 3
 ) -> DataFrame:
     """One month's total and count per type and category."""
-    return metrics.category_breakdown(stored_ledger(spark, data_dir), year, month)
+    return metrics.category_breakdown(stored_ledger(spark, data_dir, month_bounds(year, month)), year, month)
 
 
 def category_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,12 +264,12 @@ def monthly_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_breakdown(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Income, expenses and savings per active month of a year."""
-    return metrics.monthly_breakdown(stored_ledger(spark, data_dir), year)
+    return metrics.monthly_breakdown(stored_ledger(spark, data_dir, year_bounds(year)), year)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Income and expenses for all twelve months of a year."""
-    return metrics.monthly_trend(stored_ledger(spark, data_dir), year)
+    return metrics.monthly_trend(stored_ledger(spark, data_dir, year_bounds(year)), year)
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,14 +282,53 @@ def balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.balance_history(stored_ledger(spark, data_dir))
 
 
+def _whole_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ledger with the rows that earlier ingestion has booked."""
+    if store.is_store(spark, data_dir):
+        return stored_ledger(spark, data_dir)
+    return read_stored(spark, [ledger_path(data_dir), booked_path(data_dir)])
+
+
+def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance as the books showed it at each month's end."""
+    return history.month_end_balances(_whole_ledger(spark, data_dir), _removals(spark, data_dir))
+
+
+def match_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money that only moved between a user's own pockets, as pairs of rows."""
+    return patterns.match_transfers(stored_ledger(spark, data_dir))
+
+
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly payments such as rent or subscriptions."""
+    return patterns.recurring_payments(stored_ledger(spark, data_dir))
+
+
+def typical_amounts(
+    spark: SparkSession,
+    data_dir: str,
+    first: tuple[int, int] = (2024, 7),
+    last: tuple[int, int] = (2025, 6),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Median and quartiles per category for a range of months, from stored monthly summaries.
+
+    Summaries are made once: a later call with the same ``out_dir`` only reads them.
+    """
+    summaries = f"{out_dir or fresh_folder(spark, 'typical-amounts')}/months"
+    if path_is_empty(spark, summaries):
+        typical.monthly_amounts(stored_ledger(spark, data_dir)).write.parquet(summaries)
+    return typical.typical_amounts(spark.read.parquet(summaries), first, last)
+
+
 def overlapping_month_totals(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Month totals where each month also takes the first day of the next."""
-    return metrics.overlapping_month_totals(stored_ledger(spark, data_dir), year)
+    return metrics.overlapping_month_totals(stored_ledger(spark, data_dir, (f"{year:04d}-01-01", f"{year + 1:04d}-01-01")), year)
 
 
 def top_yearly_expenses(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """A year's ten largest expense categories with shares."""
-    return metrics.top_yearly_expenses(stored_ledger(spark, data_dir), year, 10)
+    return metrics.top_yearly_expenses(stored_ledger(spark, data_dir, year_bounds(year)), year, 10)
 
 
 # ------------------------------------------------------------- quality
@@ -295,7 +349,7 @@ def ledger_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_report(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
     """One calendar month's report."""
-    return reports.monthly_report(stored_ledger(spark, data_dir), year, month)
+    return reports.monthly_report(stored_ledger(spark, data_dir, month_bounds(year, month)), year, month)
 
 
 def monthly_reports_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,19 +364,19 @@ def printed_monthly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_report(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """One calendar year's report."""
-    return reports.yearly_report(stored_ledger(spark, data_dir), year)
+    return reports.yearly_report(stored_ledger(spark, data_dir, year_bounds(year)), year)
 
 
 def yearly_report_legacy(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """One year's report in which each period also takes the first day after it."""
-    return reports.yearly_report(stored_ledger(spark, data_dir), year, include_next_start=True)
+    return reports.yearly_report(stored_ledger(spark, data_dir, (f"{year:04d}-01-01", f"{year + 1:04d}-01-01")), year, include_next_start=True)
 
 
 def monthly_reports_range(
     spark: SparkSession, data_dir: str, first: tuple[int, int] = (2024, 7), last: tuple[int, int] = (2025, 6)
 ) -> DataFrame:
     """The report of every calendar month of a statement period."""
-    return reports.monthly_reports_range(stored_ledger(spark, data_dir), first, last)
+    return reports.monthly_reports_range(stored_ledger(spark, data_dir, (month_bounds(*first)[0], month_bounds(*last)[1])), first, last)
 
 
 def yearly_reports_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,7 +400,7 @@ def range_report(
     spark: SparkSession, data_dir: str, start: str = "2024-03-01", end: str = "2024-04-01"
 ) -> DataFrame:
     """Totals and expense categories of a closed date range."""
-    return reports.range_report(stored_ledger(spark, data_dir), start, end)
+    return reports.range_report(stored_ledger(spark, data_dir, (start, end)), start, end)
 
 
 def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,7 +464,7 @@ def export_date_range(
 ) -> DataFrame:
     """A closed date range's rows as CSV, newest first."""
     dest = out_dir or fresh_folder(spark, "export-range")
-    return exports.export_date_range(stored_ledger(spark, data_dir), start, end, dest)
+    return exports.export_date_range(stored_ledger(spark, data_dir, (start, end)), start, end, dest)
 
 
 def export_monthly_summary(
@@ -418,7 +472,7 @@ def export_monthly_summary(
 ) -> DataFrame:
     """One month's per-category summary as CSV."""
     dest = out_dir or fresh_folder(spark, "export-summary")
-    return exports.export_monthly_summary(stored_ledger(spark, data_dir), year, month, dest)
+    return exports.export_monthly_summary(stored_ledger(spark, data_dir, month_bounds(year, month)), year, month, dest)
 
 
 def export_json_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -515,6 +569,35 @@ def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return store.stored_submissions(spark, root)
 
 
+def current_monthly_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every month's report, kept current by streams of added and deleted rows.
+
+    Starts from the ledger, then counts the booked rows and the delete requests
+    as they arrive, with a stop and restart.
+    """
+    root = out_dir or fresh_folder(spark, "current-reports")
+    figures = f"{root}/figures"
+    if latest_contents(spark, figures) is None:
+        change_reports(spark, figures, added=read_stored(spark, ledger_path(data_dir)))
+    for name, source in 2 * [("booked", booked_path(data_dir)), ("removals", removals_path(data_dir))]:
+        start_report_changes(
+            spark, source, figures, f"{root}/{name}-checkpoint", deletions=name == "removals", available_now=True
+        ).awaitTermination()
+    return report_figures(spark, figures)
+
+
+def budget_alerts(
+    spark: SparkSession, data_dir: str, budget: str = "1000.00", out_dir: str | None = None
+) -> DataFrame:
+    """Categories whose expenses exceeded the monthly budget, each told once; with a stop and restart."""
+    root = out_dir or fresh_folder(spark, "budget-alerts")
+    for _ in range(2):
+        start_budget_alerts(
+            spark, entries_path(data_dir), f"{root}/alerts", f"{root}/checkpoint", Decimal(budget), available_now=True
+        ).awaitTermination()
+    return spark.read.schema(ALERT).parquet(f"{root}/alerts")
+
+
 def live_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Runs the dashboard stream over the ledger until caught up; returns its latest result."""
     root = out_dir or fresh_folder(spark, "live-dashboard")

@@ -12,10 +12,12 @@ other stored types (``Expense``, ``refund``) count in neither total.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkledger.functions.dates import month_name, short_month_name
+from sparkledger.functions.dates import month_name, period_of, short_month_name
 from sparkledger.functions.money import (
     as_money,
     exact_sum,
@@ -325,13 +327,14 @@ def monthly_breakdown(ledger: DataFrame, year: int, include_next_start: bool = F
     ).orderBy("month")
 
 
-def monthly_trend(ledger: DataFrame, year: int) -> DataFrame:
-    """Income and expenses for all 12 months of ``year``, zero-filled.
+def monthly_trend(ledger: DataFrame, year: int | None = None, today: dt.date | None = None) -> DataFrame:
+    """Income and expenses for all 12 months of ``year`` (by default, ``today``'s), zero-filled.
 
     No rows at all when the year holds no row.  The twelve-month calendar is
     a fixed twelve-row table joined to at most twelve aggregated rows.
     """
     spark = ledger.sparkSession
+    year, _ = period_of(today, year)
     rows = year_rows(ledger, year).withColumn("month", F.month("day").cast("int"))
     agg = rows.groupBy("month").agg(*_month_measures(), F.count(F.lit(1)).alias("n"))
     calendar = spark.range(1, 13).select(F.col("id").cast("int").alias("month"))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkledger.functions.dates import business_day, day_label, month_bounds, year_bounds
+from sparkledger.functions.dates import business_day, day_label, month_bounds, period_of, year_bounds
 from sparkledger.functions.money import money_label, signed_amount
 from sparkledger.functions.text import clip, short_id, type_label
 from sparkledger.schema import LEDGER_COLUMNS
@@ -91,9 +91,14 @@ def month_rows(
 
 
 def filter_month(
-    ledger: DataFrame, year: int, month: int, include_next_start: bool = False
+    ledger: DataFrame,
+    year: int | None = None,
+    month: int | None = None,
+    include_next_start: bool = False,
+    today: dt.date | None = None,
 ) -> DataFrame:
-    """One calendar month's rows, any type, seven stored columns."""
+    """One calendar month's rows, any type, seven stored columns; by default, those of ``today``'s month."""
+    year, month = period_of(today, year, month)
     return month_rows(ledger, year, month, include_next_start).select(*LEDGER_COLUMNS)
 
 
@@ -105,8 +110,11 @@ def year_rows(ledger: DataFrame, year: int, include_next_start: bool = False) ->
     return days_between(ledger, start, end).where(F.col("date").startswith(f"{year:04d}-"))
 
 
-def filter_year(ledger: DataFrame, year: int, include_next_start: bool = False) -> DataFrame:
-    """One calendar year's rows, any type, seven stored columns."""
+def filter_year(
+    ledger: DataFrame, year: int | None = None, include_next_start: bool = False, today: dt.date | None = None
+) -> DataFrame:
+    """One calendar year's rows, any type, seven stored columns; by default, those of ``today``'s year."""
+    year, _ = period_of(today, year)
     return year_rows(ledger, year, include_next_start).select(*LEDGER_COLUMNS)
 
 

@@ -10,8 +10,9 @@ Every change that adds to a month gives it one more folder.  A month that has
 ``MOST_FOLDERS`` is merged by the next change, so that files stay few however
 many small batches arrive.
 
-Changes are made one after another.  A change that another one has overtaken
-fails before it takes effect and can be run again.
+A change is written to a folder of its own, which then takes the name of the next
+version.  Of two changes made at the same time only one can have it; the other
+fails without effect and can be run again.
 """
 
 from __future__ import annotations
@@ -21,16 +22,22 @@ from pyspark.sql import functions as F
 
 from sparkledger.operators.deletion import requested_ids
 from sparkledger.operators.ingest import as_ledger_rows, from_ledger_rows, judged, stamp
-from sparkledger.plans.versions import latest_version, new_version_path, subfolders
+from sparkledger.plans.versions import (
+    VERSION,
+    WRITING,
+    Contents,
+    current_contents,
+    latest_contents,
+    new_version_path,
+    publish_contents,
+    subfolders,
+)
 from sparkledger.schema import LEDGER_COLUMNS, STORED_LEDGER_SCHEMA
 from sparkledger.sources.ledger import holds, partitioned_for_storage, read_stored, rebalanced_by_month
 
 MOST_FOLDERS = 8
 STORED_COLUMNS = ["entry_id", *LEDGER_COLUMNS]
 
-_PREFIX = "version"
-_MARKER = "contents/_SUCCESS"
-_CONTENTS = "part string, folder string"
 _MONTH = "month_start="
 # The part of ledger files that are not split by month.
 _WHOLE = "whole"
@@ -40,30 +47,6 @@ _RECORDS = {
     "amount_text string, description string, date_text string, reject_reason string",
 }
 
-Contents = dict[str, list[str]]
-
-
-def _current(spark: SparkSession, store: str) -> tuple[int, Contents]:
-    """Number and contents of the newest version; -1 and nothing without one."""
-    version = latest_version(spark, store, _PREFIX, _MARKER)
-    contents: Contents = {}
-    if version is None:
-        return -1, contents
-    # A few rows per month of the calendar.
-    for part, folder in spark.read.schema(_CONTENTS).parquet(f"{version[1]}/contents").collect():
-        contents.setdefault(part, []).append(folder)
-    return version[0], contents
-
-
-def _publish(spark: SparkSession, store: str, target: str, begun_with: int, contents: Contents) -> None:
-    """Completes the version at ``target``, unless the store has changed meanwhile."""
-    latest = latest_version(spark, store, _PREFIX, _MARKER)
-    if (latest[0] if latest else -1) != begun_with:
-        raise RuntimeError(f"another job has changed the ledger at {store}; run this change again")
-    rows = [(part, folder) for part, folders in contents.items() for folder in folders]
-    spark.createDataFrame(rows, _CONTENTS).coalesce(1).write.parquet(f"{target}/contents")
-
-
 def _ledger_parts(contents: Contents) -> Contents:
     return {part: folders for part, folders in contents.items() if part == _WHOLE or part.startswith(_MONTH)}
 
@@ -102,16 +85,16 @@ def begin(spark: SparkSession, store: str, *ledgers: str) -> None:
 
     Their files are referred to, not copied.  A store that exists is left alone.
     """
-    if latest_version(spark, store, _PREFIX, _MARKER):
+    if latest_contents(spark, store):
         return
     contents: Contents = {}
     for path in ledgers:
         if holds(spark, path, store):
             raise ValueError(f"refusing to keep a store inside the ledger it reads: {store}")
         months = {name: [folder] for name, folder in subfolders(spark, path) if name.startswith(_MONTH)}
-        for part, folders in (_current(spark, path)[1] or months or {_WHOLE: [path]}).items():
+        for part, folders in (current_contents(spark, path)[1] or months or {_WHOLE: [path]}).items():
             contents.setdefault(part, []).extend(folders)
-    _publish(spark, store, new_version_path(store, _PREFIX, 0), -1, contents)
+    publish_contents(spark, store, new_version_path(store, WRITING, 0), 0, contents)
 
 
 def change(
@@ -128,13 +111,13 @@ def change(
     ``batch`` names a stream and its batch number: a batch that the store
     already has is skipped.  ``merge`` rewrites every month as one folder.
     """
-    number, contents = _current(spark, store)
+    number, contents = current_contents(spark, store)
     if batch:
         seen = contents.get(f"stream {batch[0]}", ["-1"])
         if int(seen[0]) >= batch[1]:
             return
         contents[f"stream {batch[0]}"] = [str(batch[1])]
-    target = new_version_path(store, _PREFIX, number + 1)
+    target = new_version_path(store, WRITING, number + 1)
     parts = _ledger_parts(contents)
     ledger = _rows(spark, parts)
     rewritten = {part for part, folders in parts.items() if merge or part != _WHOLE and len(folders) >= MOST_FOLDERS}
@@ -162,7 +145,7 @@ def change(
             del contents[part]
         for part, folder in subfolders(spark, f"{target}/ledger"):
             contents[part] = [*contents.get(part, []), folder]
-    _publish(spark, store, target, number, contents)
+    publish_contents(spark, store, target, number + 1, contents)
 
 
 def _new_rows(
@@ -183,12 +166,20 @@ def _new_rows(
 
 
 def is_store(spark: SparkSession, folder: str) -> bool:
-    return latest_version(spark, folder, _PREFIX, _MARKER) is not None
+    return latest_contents(spark, folder) is not None
 
 
-def current_ledger(spark: SparkSession, store: str) -> DataFrame:
-    """The stored ledger, with the ``entry_id`` of rows that came from submissions."""
-    return _rows(spark, _ledger_parts(_current(spark, store)[1])).select(*STORED_COLUMNS)
+def current_ledger(spark: SparkSession, store: str, days: tuple[str, str] | None = None) -> DataFrame:
+    """The stored ledger, with the ``entry_id`` of rows that came from submissions.
+
+    With ``days``, the first and last day asked for, other months are not read.
+    Rows of other days that are stored along with these still come back.
+    """
+    parts = _ledger_parts(current_contents(spark, store)[1])
+    if days:
+        first, last = (f"{_MONTH}{day[:7]}-01" for day in days)
+        parts = {part: folders for part, folders in parts.items() if part == _WHOLE or first <= part <= last}
+    return _rows(spark, parts).select(*STORED_COLUMNS)
 
 
 def stored_submissions(spark: SparkSession, store: str, entries: DataFrame | None = None) -> DataFrame:
@@ -199,14 +190,14 @@ def stored_submissions(spark: SparkSession, store: str, entries: DataFrame | Non
 
 def read_outcomes(spark: SparkSession, store: str) -> DataFrame:
     """For every id ever requested for deletion, how many rows it removed, and found."""
-    requests = _records(spark, _current(spark, store)[1], "requests")
+    requests = _records(spark, current_contents(spark, store)[1], "requests")
     removed = requests.groupBy("transaction_id").agg(F.sum("removed_count").alias("removed_count"))
     return removed.withColumn("found", F.col("removed_count") > 0)
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Every refused entry once, with the reason."""
-    return _records(spark, _current(spark, store)[1], "quarantine")
+    return _records(spark, current_contents(spark, store)[1], "quarantine")
 
 
 def unused_folders(spark: SparkSession, store: str) -> list[str]:
@@ -214,9 +205,9 @@ def unused_folders(spark: SparkSession, store: str) -> list[str]:
 
     They can be deleted once no running job reads an older version.
     """
-    latest = latest_version(spark, store, _PREFIX, _MARKER)
+    latest = latest_contents(spark, store)
     if latest is None:
         return []
-    used = {latest[1], *(f for folders in _current(spark, store)[1].values() for f in folders)}
-    older = [(name, path) for name, path in subfolders(spark, store) if name.startswith(_PREFIX) and path < latest[1]]
+    used = {latest[1], *(f for folders in current_contents(spark, store)[1].values() for f in folders)}
+    older = [(name, path) for name, path in subfolders(spark, store) if name.startswith(VERSION) and path < latest[1]]
     return [path for name, path in older if not any(f"/{name}/" in folder for folder in used)]

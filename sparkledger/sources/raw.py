@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sparkledger.schema import ENTRY_SCHEMA, REMOVAL_SCHEMA
 
@@ -32,7 +33,8 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _stream(spark: SparkSession, schema, path: str, max_files: int | None) -> DataFrame:
+def stream_rows(spark: SparkSession, schema: StructType, path: str, max_files: int | None = None) -> DataFrame:
+    """Rows of a schema as a stream of Parquet files arriving at ``path``."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -41,9 +43,9 @@ def _stream(spark: SparkSession, schema, path: str, max_files: int | None) -> Da
 
 def stream_entries(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Submitted entries as a stream of Parquet files arriving at ``path``."""
-    return _stream(spark, ENTRY_SCHEMA, path, max_files)
+    return stream_rows(spark, ENTRY_SCHEMA, path, max_files)
 
 
 def stream_removals(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Delete requests as a stream of Parquet files arriving at ``path``."""
-    return _stream(spark, REMOVAL_SCHEMA, path, max_files)
+    return stream_rows(spark, REMOVAL_SCHEMA, path, max_files)

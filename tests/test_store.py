@@ -96,9 +96,9 @@ def test_many_small_batches_leave_few_files(spark, out_dir, monkeypatch):
 
 def test_an_overtaken_change_fails(spark, out_dir, monkeypatch):
     root = begun(spark, out_dir)
-    stale = store._current(spark, root)
+    stale = store.current_contents(spark, root)
     store.change(spark, root, removals=removals_df(spark, [("t1", NOW)]))
-    monkeypatch.setattr(store, "_current", lambda *_: stale)
+    monkeypatch.setattr(store, "current_contents", lambda *_: stale)
     with pytest.raises(RuntimeError, match="run this change again"):
         store.change(spark, root, removals=removals_df(spark, [("t2", NOW)]))
     monkeypatch.undo()
