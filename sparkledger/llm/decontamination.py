@@ -168,7 +168,7 @@ def _search(index: Broadcast) -> Callable[[Column, Column], Column]:
                     ranges = merged_ranges(np.concatenate((ranges, np.stack((starts, ends), axis=1))))
                     found = found | set(items)
                 rest = _without_spans(text, ranges[:, 0], ranges[:, 1]) if len(ranges) else None
-                rows.append((words, ranges[:, 0], ranges[:, 1], sorted(found), rest))
+                rows.append((words, ranges[:, 0], ranges[:, 1], sorted(found - {None}), rest))
             yield pd.DataFrame(rows, columns=["words", "starts", "ends", "items", "rest"])
 
     # A filter on the result would otherwise run the search a second time.
@@ -183,7 +183,8 @@ def with_benchmark_hits(
     ``found.starts`` and ``found.ends`` bound the hit words, counted from 0;
     ``found.items`` lists the ids, as text, of items with an occurring window;
     ``found.rest`` is the text without the hit ranges, null where there are none.
-    Null and wordless texts have none.  The benchmark is searched in blocks of
+    Null and wordless texts have none.  An item without an id is found like any
+    other but not listed; items that share an id are listed once.  The benchmark is searched in blocks of
     about ``block_bytes`` of text, each broadcast on its own; the documents are
     passed over once per block.
     """

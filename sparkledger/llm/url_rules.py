@@ -65,12 +65,27 @@ def matching(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.where(F.size(F.array_except("rule_tokens", "tokens")) == 0)
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8) -> DataFrame:
+def token_classes(single: DataFrame, least: float) -> DataFrame:
+    """``token, chosen``: tokens that occur in exactly the same URLs, with the first of them by name.
+
+    ``single`` has a row per URL and token (``url_id, token``).  Tokens of fewer
+    than ``least`` URLs are left out.
+    """
+    tokens = single.groupBy("token").agg(
+        F.count(F.lit(1)).alias("urls"), F.bit_xor(F.xxhash64("url_id")).alias("which")
+    ).where(F.col("urls") >= least)
+    first = tokens.groupBy("urls", "which").agg(F.min("token").alias("chosen"))
+    return tokens.join(first, ["urls", "which"]).select("token", "chosen")
+
+
+def mine_rules(
+    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8, min_urls: int = 3
+) -> DataFrame:
     """Token combinations that mark blocked URLs: ``tokens, anchor, confidence``.
 
     ``labelled`` has ``url`` and a boolean ``blocked``; rows with a null in
     either teach nothing.  A combination must occur, blocked, in ``min_support``
-    of the labelled URLs and be blocked in ``min_confidence`` of its URLs.  A
+    of the labelled URLs, and in ``min_urls`` at least, and be blocked in ``min_confidence`` of its URLs.  A
     rule that only adds tokens to another is left out.
     """
     url = F.col("url")
@@ -80,12 +95,23 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence:
         ),
         "labelled-urls",
     )
-    baskets = rows.select(
-        F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens")).alias("items")
+    single = rows.withColumn("url_id", F.monotonically_increasing_id())
+    single = stored(single.select("url_id", "blocked", F.explode("tokens").alias("token")), "url-tokens")
+    least = max(min_support * rows.count(), min_urls)
+    # Folders of one long path say the same; combining them with each other would never end.
+    classes = stored(token_classes(single, least), "token-classes")
+    frequent = single.join(classes.where("token = chosen"), "token").groupBy("url_id").agg(
+        F.first("blocked").alias("blocked"), F.collect_list("token").alias("tokens")
     )
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
-        F.array_sort("antecedent").alias("tokens"), "confidence"
+    baskets = stored(frequent.select(
+        F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens")).alias("items")
+    ), "frequent-tokens")
+    support = min(1.0, least / max(baskets.count(), 1))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED)))
+    # What holds for the chosen token holds for each one that it stands for.
+    rules = rules.select("antecedent", "confidence", F.explode("antecedent").alias("chosen")).join(classes, "chosen").select(
+        F.array_sort(F.array_append(F.array_remove("antecedent", F.col("chosen")), F.col("token"))).alias("tokens"), "confidence"
     )
     counts = rows.select(F.explode("tokens").alias("anchor")).groupBy("anchor").count()
     rarest = (

@@ -117,3 +117,22 @@ def test_given_rules_come_before_mined_ones(spark):
     got = url_rules.judge_urls(pages, given, mined).collect()
     assert {r.url: (r.verdict, r.rule) for r in got} == urls
     assert {r.url: (r.host, r.path) for r in got}["http://m.Site.com/en/x#y"] == ("m.site.com", "/en/x")
+
+
+def test_an_item_without_an_id_is_found_but_not_listed(spark):
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "two three"), ("b", "one two"), ("b", "three")], "item_id string, text string")
+    found = decontamination.with_benchmark_hits(docs, benchmark).select("found.*").first()
+    assert (found["items"], found.starts, found.ends) == (["b"], [0], [3])
+
+
+def test_a_url_with_many_folders_is_judged_at_once(spark):
+    deep = "http://a.example/" + "/".join(f"f{k}" for k in range(40)) + "/page"
+    rows = [(deep + str(k), True) for k in range(4)] + [(f"http://b{k}.example/x/", False) for k in range(200)]
+    labelled = spark.createDataFrame(rows, "url string, blocked boolean")
+    mined = url_rules.mine_rules(labelled)
+    assert 1 <= mined.count() < 100
+    judged = url_rules.judge_urls(labelled, {}, mined)
+    assert judged.where("(verdict = 'block') <> blocked").count() == 0
+    nothing = labelled.limit(0)
+    assert url_rules.judge_urls(nothing, {}, url_rules.mine_rules(nothing)).count() == 0
