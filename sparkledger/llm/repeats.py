@@ -315,7 +315,7 @@ def _without_earlier(docs: pa.Table, found: pa.Table) -> pa.Table:
     return _table(rows, _CUT)
 
 
-def without_earlier_strings(docs: DataFrame, block_bytes: int = 16 << 20, most_stretches: int = 100_000) -> DataFrame:
+def without_earlier_strings(docs: DataFrame, block_bytes: int = 8 << 20, most_stretches: int = 100_000) -> DataFrame:
     """``doc_id``, the bytes ``kept`` of its text, and the ranges ``removed``, for every row of ``docs``.
 
     A byte is removed where it lies in a string of ``LENGTH`` bytes that a
