@@ -7,7 +7,7 @@ their bytes overlap.  How often two ids are linked is counted over all texts,
 each as often as it occurs, and the measures of a text then go to every document
 that has it.
 
-Texts are aligned in blocks of a few megabytes.  A block counts each pair of ids
+Texts are aligned in blocks of some megabytes.  A block counts each pair of ids
 once, however often its texts hold it, so common pairs cost no more to bring
 together than rare ones.
 """
@@ -33,7 +33,7 @@ from sparkledger.llm.tokens import default_tokenizer
 
 PIECE_FILE = "piece_bpe_32k.model"
 #: Bytes of text that are aligned together.
-BLOCK = 6 << 20
+BLOCK = 2 << 20
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 #: How byte-level BPE splits a text before it merges bytes.
