@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Exact form of an ordinary amount: 18 integer digits, 6 decimals.
 EXACT_MONEY = "decimal(24,6)"
+# Sums that are printed: 18 integer digits, 12 decimals.  Labels multiply them by 1000, which 38 digits still hold.
+PRINTED_MONEY = "decimal(30,12)"
 # Money as entered and stored by ingestion: 16 integer digits, cents.
 CENTS = "decimal(18,2)"
 
@@ -52,16 +54,17 @@ def exact_sum(amount: Column | str = "amount", when: Column | None = None) -> Co
 
 
 def decimal_sum(amount: Column | str = "amount") -> Column:
-    """Sum of an amount column as a decimal with six places, for figures that are printed.
+    """Sum of an amount column as a decimal, for figures that are printed.
 
-    Amounts with more places are summed as doubles first.  Null when the sum
-    is not finite or has more than 28 integer digits.
+    Every decimal of an amount counts, up to twelve; amounts with more are
+    summed as doubles first.  Null when the sum is not finite or has more than
+    18 integer digits.
     """
     a = _col(amount)
-    exact = a.try_cast(EXACT_MONEY)
+    exact = a.try_cast(PRINTED_MONEY)
     fits = F.coalesce(exact.cast("double") == a, F.lit(False))
-    others = F.coalesce(F.sum(F.when(~fits, a)), F.lit(0.0)).try_cast("decimal(34,6)")
-    return (F.coalesce(F.sum(F.when(fits, exact)), F.lit(0)) + others).try_cast("decimal(34,6)")
+    others = F.coalesce(F.sum(F.when(~fits, a)), F.lit(0.0)).try_cast(PRINTED_MONEY)
+    return (F.coalesce(F.sum(F.when(fits, exact)), F.lit(0)).try_cast(PRINTED_MONEY) + others).try_cast(PRINTED_MONEY)
 
 
 def as_money(total: Column | str) -> Column:

@@ -22,7 +22,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkledger.functions.dates import month_bounds, year_bounds
-from sparkledger.operators import deletion, history, ingest, metrics, patterns, quality, selection
+from sparkledger.operators import deletion, history, ingest, metrics, patterns, quality, selection, suggestions
 from sparkledger.plans import migration, pages, reports, store, typical
 from sparkledger.plans.current_reports import change_reports
 from sparkledger.plans.current_reports import current_monthly_reports as report_figures
@@ -509,6 +509,17 @@ def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.rejection_summary(_entries(spark, data_dir))
 
 
+def entry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every submission: rejected, waiting, stored or removed."""
+    booked = spark.read.parquet(booked_path(data_dir))
+    return ingest.entry_outcomes(_entries(spark, data_dir), booked, _removals(spark, data_dir))
+
+
+def suggest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category that each submission's description suggests, learned from the ledger."""
+    return suggestions.suggest_categories(stored_ledger(spark, data_dir), _entries(spark, data_dir))
+
+
 def ingest_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validates, stamps and stores submissions; quarantines the rejected ones."""
     root = out_dir or fresh_folder(spark, "store")
