@@ -22,8 +22,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkledger.functions.dates import month_bounds, year_bounds
-from sparkledger.operators import deletion, history, ingest, metrics, patterns, quality, selection, suggestions
-from sparkledger.plans import migration, pages, reports, store, typical
+from sparkledger.operators import deletion, history, ingest, metrics, misspellings, patterns, quality, selection, suggestions
+from sparkledger.plans import migration, ordered_copy, pages, reports, search_index, store, typical
 from sparkledger.plans.current_reports import change_reports
 from sparkledger.plans.current_reports import current_monthly_reports as report_figures
 from sparkledger.plans.versions import latest_contents
@@ -96,6 +96,13 @@ def save_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return partitioned_for_storage(store.current_ledger(spark, root))
 
 
+def save_ordered_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores a copy whose files suit filters on day, category and amount alike; returns its rows."""
+    dest = f"{out_dir or fresh_folder(spark, 'ordered')}/ledger"
+    ordered_copy.save_ordered(stored_ledger(spark, data_dir), dest)
+    return read_stored(spark, dest)
+
+
 def migrate_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Moves the stored ledger into typed storage; sets aside rows that break the entry rules."""
     root = out_dir or fresh_folder(spark, "migrated")
@@ -155,6 +162,19 @@ def search_transactions(spark: SparkSession, data_dir: str, keyword: str = "Groc
     return selection.search_transactions(stored_ledger(spark, data_dir), keyword)
 
 
+def search_with_index(
+    spark: SparkSession, data_dir: str, keyword: str = "Groceries", out_dir: str | None = None
+) -> DataFrame:
+    """Rows whose description or category holds a keyword, read from an indexed copy of the ledger.
+
+    The copy is made once: a later call with the same ``out_dir`` only reads it.
+    """
+    root = out_dir or fresh_folder(spark, "search-index")
+    if path_is_empty(spark, f"{root}/pieces"):
+        search_index.build_search_index(stored_ledger(spark, data_dir), root)
+    return search_index.search_indexed(spark, root, keyword)
+
+
 def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten rows entered last."""
     return selection.recent_transactions(stored_ledger(spark, data_dir), 10)
@@ -294,6 +314,11 @@ def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.month_end_balances(_whole_ledger(spark, data_dir), _removals(spark, data_dir))
 
 
+def misspelt_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category names one letter away from a much more common one."""
+    return misspellings.misspelt_categories(stored_ledger(spark, data_dir))
+
+
 def match_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money that only moved between a user's own pockets, as pairs of rows."""
     return patterns.match_transfers(stored_ledger(spark, data_dir))
