@@ -42,7 +42,7 @@ def curve_position(ledger: DataFrame) -> Column:
     for k, (value, cuts) in enumerate(zip(_values(), borders.first())):
         # Missing values lie before every border.
         place = F.coalesce(F.size(F.filter(F.array(*map(F.lit, cuts or [])), lambda cut: cut < value)), F.lit(0))
-        bits += [F.shiftleft(F.shiftright(place, bit).bitwiseAND(1), 3 * bit + k) for bit in range(BITS)]
+        bits += [F.shiftleft(F.shiftright(place, bit).bitwiseAND(1), 3 * bit + 2 - k) for bit in range(BITS)]
     return F.when(business_day("date").isNull(), -1).otherwise(reduce(Column.__add__, bits))
 
 

@@ -14,7 +14,7 @@ from sparkledger.plans.ordered_copy import save_ordered
 def opened(folder: str, column: str, low, high) -> float:
     """The share of files whose smallest and largest values leave room for ``low`` to ``high``."""
     files = [pq.ParquetFile(f) for f in Path(folder).glob("*.parquet")]
-    assert len(files) > 40
+    assert len(files) > 100
     found = 0
     for f in files:
         place = f.schema_arrow.names.index(column)
@@ -25,11 +25,11 @@ def opened(folder: str, column: str, low, high) -> float:
 
 def test_each_filter_skips_files(spark, data_root, out_dir):
     ledger = jobs.stored_ledger(spark, str(data_root / "sf0.01"))
-    save_ordered(ledger, f"{out_dir}/ordered", rows_per_file=350)
+    save_ordered(ledger, f"{out_dir}/ordered", rows_per_file=100)
     assert same_rows(spark.read.parquet(f"{out_dir}/ordered").collect(), ledger.collect())
-    assert opened(f"{out_dir}/ordered", "date", "2023-03-01", "2023-03-31") < 0.5
-    assert opened(f"{out_dir}/ordered", "category", "Healthcare", "Healthcare") < 0.5
-    assert opened(f"{out_dir}/ordered", "amount", 900.0, 1000.0) < 0.5
+    assert opened(f"{out_dir}/ordered", "date", "2023-03-01", "2023-03-31") < 1 / 3
+    assert opened(f"{out_dir}/ordered", "category", "Healthcare", "Healthcare") < 1 / 3
+    assert opened(f"{out_dir}/ordered", "amount", 900.0, 1000.0) < 1 / 3
 
 
 def test_odd_rows_are_kept(spark, out_dir):
