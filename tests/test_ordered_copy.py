@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from helpers import ledger_df, same_rows
 from sparkledger import jobs
-from sparkledger.plans.ordered_copy import save_ordered
+from sparkledger.plans.ordered_copy import save_ordered, with_position
 
 
 def opened(folder: str, column: str, low, high) -> float:
@@ -40,3 +40,17 @@ def test_odd_rows_are_kept(spark, out_dir):
     assert spark.read.parquet(f"{out_dir}/nulls").count() == 1
     save_ordered(ledger_df(spark, []), f"{out_dir}/empty")
     assert spark.read.schema("amount double").parquet(f"{out_dir}/empty").count() == 0
+
+
+def test_each_date_is_read_once(spark):
+    placed = with_position(ledger_df(spark, [("a", "2024-01-01", "expense", "Travel", 1.0, "", "")]))
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("unix_date(") == 1
+    assert "lambda" not in plan
+
+
+def test_positions_follow_the_values(spark):
+    rows = [(str(n), f"2024-01-{n:02d}", "expense", "Travel", float(n), "", "") for n in range(1, 29)]
+    placed = with_position(ledger_df(spark, rows)).orderBy("date").collect()
+    positions = [r.position for r in placed]
+    assert positions == sorted(set(positions))
