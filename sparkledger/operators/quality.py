@@ -17,8 +17,8 @@ from sparkledger.sources.catalog import is_standard
 _PADDED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def _id_hash() -> F.Column:
-    return F.xxhash64("transaction_id")
+#: Hashes of repeated ids are cut to so many values, which bounds what every task is sent.
+ID_BUCKETS = 1 << 22
 
 
 def repeated_id_rows(ledger: DataFrame) -> DataFrame:
@@ -26,43 +26,40 @@ def repeated_id_rows(ledger: DataFrame) -> DataFrame:
 
     First pass: count rows per 64-bit hash of the id, with map-side
     combining, so the shuffle carries eight-byte hashes and counts instead
-    of 36-character ids.  Second pass: keep the rows whose hash repeats.
-    A hash collision only adds candidates; callers group by the exact id.
+    of 36-character ids.  Second pass: keep the rows in a bucket with a
+    repeated hash.  The buckets are few enough to be sent to every task, so
+    the other rows are dropped where they are read, whatever the ledger's size.
+    Sharing a bucket only adds candidates; callers group by the exact id.
     """
+    id_hash = F.xxhash64("transaction_id")
     hot = (
-        ledger.groupBy(_id_hash().alias("id_hash"))
+        ledger.groupBy(id_hash.alias("id_hash"))
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
-        .select("id_hash")
+        .select(F.pmod("id_hash", F.lit(ID_BUCKETS)).alias("id_bucket"))
+        .distinct()
     )
-    return ledger.withColumn("id_hash", _id_hash()).join(hot, "id_hash", "left_semi").drop("id_hash")
+    placed = ledger.withColumn("id_bucket", F.pmod(id_hash, F.lit(ID_BUCKETS)))
+    return placed.join(F.broadcast(hot), "id_bucket", "left_semi").drop("id_bucket")
 
 
 def repeated_ids(ledger: DataFrame) -> DataFrame:
-    """Ids stored in more than one row, with ``row_count``."""
+    """Ids stored in more than one row: ``row_count``, and ``versions``, how many of the rows differ.
+
+    Equal rows are counted first, so that an id with very many copies doesn't burden one task.
+    """
+    versions = repeated_id_rows(ledger).groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return (
-        repeated_id_rows(ledger)
-        .groupBy("transaction_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        versions.groupBy("transaction_id")
+        .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("versions"))
         .where(F.col("row_count") > 1)
     )
 
 
 def duplicate_transactions(ledger: DataFrame) -> DataFrame:
-    """Ids stored more than once, and whether all their copies are identical.
-
-    Only rows of possibly repeated ids are compared; per id, the smallest
-    and largest whole row are equal exactly when every copy is equal (nulls
-    compare equal).
-    """
-    whole = F.struct(*[F.col(c) for c in LEDGER_COLUMNS])
-    per_id = repeated_id_rows(ledger).groupBy("transaction_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("row_count"),
-        F.min(whole).alias("lo"),
-        F.max(whole).alias("hi"),
-    )
-    return per_id.where(F.col("row_count") > 1).select(
-        "transaction_id", "row_count", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")
+    """Ids stored more than once, and whether all their copies are identical (nulls compare equal)."""
+    return repeated_ids(ledger).select(
+        "transaction_id", "row_count", (F.col("versions") == 1).alias("identical")
     )
 
 
@@ -81,8 +78,8 @@ def _sub_cent() -> F.Column:
 def ledger_quality_audit(ledger: DataFrame) -> DataFrame:
     """Ten named counts of rows that break the ledger's conventions.
 
-    Eight checks are conditional counts in one pass.  The two repeat checks
-    aggregate ids alone and compare whole rows only for repeated ids.
+    Eight checks are conditional counts in one pass; the two repeat checks
+    come from the rows of repeated ids.
     """
     day = business_day("date")
     known = F.col("type").isin(*TRANSACTION_TYPES)
@@ -103,13 +100,10 @@ def ledger_quality_audit(ledger: DataFrame) -> DataFrame:
         count_if(_sub_cent()).alias("sub_cent"),
     )
 
-    # Repeats only occur among rows whose id repeats: both counts come from
-    # those candidate rows alone.
-    candidates = repeated_id_rows(ledger)
-    id_sets = candidates.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n"))
-    extra_ids = id_sets.agg(F.sum(F.col("n") - 1).alias("repeated_ids"))
-    equal_sets = candidates.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    extra_rows = equal_sets.agg(F.sum(F.col("n") - 1).alias("repeated_rows"))
+    repeated = repeated_ids(ledger).agg(
+        F.sum(F.col("row_count") - F.col("versions")).alias("repeated_rows"),
+        F.sum(F.col("row_count") - 1).alias("repeated_ids"),
+    )
 
     def as_checks(figures: DataFrame, names: list[str]) -> DataFrame:
         pairs = F.array(
@@ -136,7 +130,4 @@ def ledger_quality_audit(ledger: DataFrame) -> DataFrame:
             "sub_cent",
         ],
     )
-    repeats = as_checks(extra_rows, ["repeated_rows"]).unionByName(
-        as_checks(extra_ids, ["repeated_ids"])
-    )
-    return per_row.unionByName(repeats)
+    return per_row.unionByName(as_checks(repeated, ["repeated_rows", "repeated_ids"]))

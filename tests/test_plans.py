@@ -11,7 +11,9 @@ import re
 
 import pytest
 
+from helpers import ledger_df
 from sparkledger import jobs
+from sparkledger.operators import quality
 
 READ_ONLY_JOBS = [
     "load_ledger", "filter_date_range", "filter_month", "filter_year", "filter_transactions",
@@ -100,3 +102,13 @@ def test_duplicate_search_shuffles_hashes_first(spark, folder):
     plan = executed_plan(jobs.duplicate_transactions(spark, folder))
     assert "xxhash64(transaction_id" in plan
     assert re.search(r"FileScan parquet \[transaction_id#\d+\]", plan)
+
+
+def test_rows_of_single_ids_are_dropped_where_they_are_read(spark):
+    rows = [(i, "2024-01-01", "expense", "Travel", 1.0, "", "") for i in ("a", "a", "b", "c")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for check in (quality.duplicate_transactions, quality.ledger_quality_audit):
+            assert "SortMergeJoin" not in executed_plan(check(ledger_df(spark, rows)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
