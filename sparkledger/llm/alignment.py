@@ -29,7 +29,7 @@ from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from sparkledger.llm.storage import stored
-from sparkledger.llm.tokens import default_tokenizer
+from sparkledger.llm.tokens import byte_letters, default_tokenizer
 
 PIECE_FILE = "piece_bpe_32k.model"
 #: Bytes of text that are aligned together.
@@ -51,22 +51,12 @@ def default_pieces() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
 
 
-def _byte_letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for.
-
-    Visible bytes stand for themselves; the others are numbered from U+0100 on.
-    """
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
-
-
 class Aligner:
     """Tokenises texts twice and aligns the tokens."""
 
     def __init__(self, tokenizer: str, pieces: str):
         self.b = SentencePieceProcessor(model_file=pieces)
-        letters = _byte_letters()
+        letters = byte_letters()
         vocabulary = Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=False)
         ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if set(token) <= letters.keys()}
         # Ids are numbered in the order of their merges, which is all that this faster encoder needs.

@@ -8,6 +8,8 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Digits, Sequence
 
 from sparkledger.llm import packing, sharding, token_files, tokens
 
@@ -29,6 +31,25 @@ def test_ids_equal_those_of_whole_texts(encoder):
         assert encoder.encode(text, 7).tolist() == [*whole, 7]
 
 
+def test_new_words_go_straight_to_the_model():
+    texts = ["The cat's  mat,\nnot 12 \n\n hats_ .", "élève naïve, ça: Größe!", " they'll 've''s x1y2", "\n", " a "]
+    texts += ["".join(random.Random(n).choices("abst 'é9,._\n ", k=60)) for n in range(500)]
+    encoder = tokens.TextEncoder(tokens.default_tokenizer(), remembered=10)
+    whole, encoder.tokenizer = encoder.tokenizer, None
+    for text in texts:
+        assert encoder.encode(text, 7).tolist() == [*whole.encode(text, add_special_tokens=False).ids, 7]
+    assert len(encoder.known) <= 10
+
+
+def test_a_tokenizer_that_splits_digits_keeps_its_rules(tmp_path):
+    other = Tokenizer.from_file(tokens.default_tokenizer())
+    other.pre_tokenizer = Sequence([Digits(individual_digits=True), ByteLevel(add_prefix_space=False)])
+    other.save(str(tmp_path / "digits.json"))
+    text = "in 1999 and 2024, 100 times"
+    found = tokens.TextEncoder(str(tmp_path / "digits.json")).encode(text, 7).tolist()
+    assert found == [*other.encode(text, add_special_tokens=False).ids, 7]
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 3, 50, 700])
 def test_windows_are_even_and_hold_everything_once(count):
     rng = random.Random(count)
