@@ -68,7 +68,7 @@ def token_file_contents(spark: SparkSession, data_dir: str, out_dir: str | None
     """Writes all documents to token files and reads them back."""
     folder = out_dir or fresh_folder(spark, "tokens")
     files = token_files.write_token_files(_table(spark, data_dir, "documents"), folder)
-    return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return token_files.read_token_files(files, with_ids=False)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

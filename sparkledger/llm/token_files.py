@@ -161,12 +161,13 @@ def write_token_files(
     return files.select("path", "tokens", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
 
 
-def read_token_files(files: DataFrame) -> DataFrame:
+def read_token_files(files: DataFrame, with_ids: bool = True) -> DataFrame:
     """Each document of the files, in ``doc_id, start, n_tokens, ids_crc32, ids``.
 
     ``files`` is the table that ``write_token_files`` returns.  ``start`` counts
     the ids of all documents before; the checksum is over little-endian
-    unsigned 32-bit ids.
+    unsigned 32-bit ids.  ``ids`` is left out if ``with_ids`` is off, which saves
+    handing every id to Spark.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -175,19 +176,22 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 system, name = _open(path)
                 with system.open_input_file(name) as source:
                     file = TokenFile(source.read())
-                ids = file.all_tokens()
+                ids = file.all_tokens().astype("<u4", copy=False)
                 ends = np.append(file.starts[1:], len(ids))
                 for first in range(0, len(ends), DOCS_AT_ONCE):
                     chosen = slice(first, first + DOCS_AT_ONCE)
                     texts = [ids[a:b] for a, b in zip(file.starts[chosen], ends[chosen])]
-                    yield pd.DataFrame({
+                    columns = {
                         "doc_id": [None if d == NO_ID else d for d in file.doc_ids[chosen].tolist()],
                         "start": start + file.starts[chosen],
                         "n_tokens": [len(t) for t in texts],
-                        "ids_crc32": [zlib.crc32(t.astype("<u4").tobytes()) for t in texts],
-                        "ids": [t.astype("int32") for t in texts],
-                    }).astype({"doc_id": "Int64"})
+                        "ids_crc32": [zlib.crc32(t) for t in texts],
+                    }
+                    if with_ids:
+                        columns["ids"] = [t.astype("int32") for t in texts]
+                    yield pd.DataFrame(columns).astype({"doc_id": "Int64"})
 
     # The rows are small but the files are not: a task for each.
     spread = files.repartition(max(1, files.count()))
-    return spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
+    return spread.mapInPandas(read, schema)

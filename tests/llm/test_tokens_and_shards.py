@@ -95,6 +95,9 @@ def test_token_files_round_trip(spark, encoder, out_dir):
     for r, text in zip(got, ["no id", *texts]):
         assert (r.start, r.ids) == (reached, encoder.encode(text, 0).tolist())
         reached += r.n_tokens
+    short = token_files.read_token_files(files, with_ids=False)
+    assert short.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+    assert sorted(short.collect(), key=lambda r: r.start) == [tuple(r)[:4] for r in got]
     nothing = token_files.write_token_files(spark.createDataFrame([], DOC), f"{out_dir}/none")
     assert token_files.read_token_files(nothing).count() == 0
 
