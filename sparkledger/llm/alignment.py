Tokenizer alignment: sum common links in place instead of shuffling all links

Symptom: op13_tokenizer_alignment wrote and read three times its input in shuffles.
Evidence: Over 0.51 GB of documents, 826 of 1532 MB shuffled were the links of all texts, sent to meet the counts of their id pairs.
Fix: Counts of common pairs, at most 2^20 at any corpus size, go to every task and are summed where the links are stored; only links of rare pairs are joined. Stored links are compressed.
Effect: at 0.6 GB of input CPU 1813 -> 1586 s, shuffle 1.75 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.80 GB, longest task 127 -> 120 s, peak JVM execution memory of a task 176 -> 111 MB; at 6 GB of input CPU 14730 -> 9778 s, shuffle 17.49 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 20.04 -> 17.97 GB, longest task 87 -> 72 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 0.6 GB of input CPU 877 -> 777 s, shuffle 0.55 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.61 GB, longest task 51 -> 48 s, peak JVM execution memory of a task 105 -> 111 MB.

@@ -10,6 +10,11 @@ that has it.
 Texts are aligned in blocks of some megabytes.  A block counts each pair of ids
 once, however often its texts hold it, so common pairs cost no more to bring
 together than rare ones.
+
+The links themselves, several for each word, are never shuffled.  Most of them
+are links of common pairs.  These pairs are few at any size of the corpus, so
+their counts go to every task and are summed where the links are.  Only links of
+rare pairs are joined with their counts.
 """
 
 from __future__ import annotations
@@ -20,8 +25,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -34,6 +40,8 @@ from sparkledger.llm.tokens import byte_letters, default_tokenizer
 PIECE_FILE = "piece_bpe_32k.model"
 #: Bytes of text that are aligned together.
 BLOCK = 2 << 20
+#: A pair of ids is common if more than one in so many links is its own; no more pairs than that can be.
+COMMON = 1 << 20
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 #: How byte-level BPE splits a text before it merges bytes.
@@ -43,7 +51,7 @@ _TEXT = pa.struct([
     ("digest", pa.binary()), *((name, pa.int64()) for name in MEASURES[:4]), ("groups_sha256", pa.string()),
 ])
 _COLUMNS = "digest binary, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
-_BLOCKS = f"block long, texts array<struct<{_COLUMNS}>>, links binary, pairs array<long>, copies array<long>"
+_BLOCKS = f"texts array<struct<{_COLUMNS}>>, links binary, pairs array<long>, copies array<long>"
 
 
 def default_pieces() -> str:
@@ -129,7 +137,7 @@ def aligner(tokenizer: str, pieces: str) -> Aligner:
 def _aligned(texts: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
     """Blocks of aligned texts from ``text, copies, digest``, with each block's pairs counted."""
 
-    def block(number: int, found: list[tuple]) -> pa.RecordBatch:
+    def block(found: list[tuple]) -> pa.RecordBatch:
         tool = aligner(tokenizer, pieces)
         rows, links = tool.align([ids for _, _, ids in found])
         coded = pa.array(links).dictionary_encode()
@@ -138,19 +146,20 @@ def _aligned(texts: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
         # Counts stay exact: a double holds whole numbers up to 2**53.
         counts = np.bincount(at, copies, len(pairs)).astype(np.int64)
         measures = [dict(zip(_TEXT.names, (digest, *row))) for (digest, _, _), row in zip(found, rows)]
+        # Later steps hold several blocks in memory at once; compressed links take a third of the room.
+        packed = pa.compress(at.astype("<u4"), "zstd", asbytes=True)
         return pa.RecordBatch.from_arrays(
             [
-                pa.array([(TaskContext.get().partitionId() << 32) + number]),
                 pa.array([measures], pa.list_(_TEXT)),
-                pa.array([at.astype("<u4").tobytes()]),
+                pa.array([packed]),
                 pa.array([pairs]),
                 pa.array([counts]),
             ],
-            ["block", "texts", "links", "pairs", "copies"],
+            ["texts", "links", "pairs", "copies"],
         )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool, number, size, found = aligner(tokenizer, pieces), 0, 0, []
+        tool, size, found = aligner(tokenizer, pieces), 0, []
         for batch in batches:
             for text, copies, digest in zip(*(batch.column(c) for c in ("text", "copies", "digest"))):
                 ids = tool.ids(text.as_py())
@@ -159,29 +168,45 @@ def _aligned(texts: DataFrame, tokenizer: str, pieces: str) -> DataFrame:
                 found.append((digest.as_py(), copies.as_py(), ids))
                 size += len(text.as_py())
                 if size >= BLOCK:
-                    yield block(number, found)
-                    number, size, found = number + 1, 0, []
+                    yield block(found)
+                    size, found = 0, []
         if found:
-            yield block(number, found)
+            yield block(found)
 
     return texts.mapInArrow(align, _BLOCKS)
 
 
-def _measured(blocks: pa.Table, counts: pa.Table) -> pa.Table:
-    """The texts of one block with the corpus-wide counts of their links."""
-    order = np.asarray(counts["at"])
-    scores = np.zeros((2, len(order)), np.int64)
-    scores[0, order], scores[1, order] = np.asarray(counts["count"]), np.asarray(counts["best"])
-    texts = blocks["texts"][0].as_py()
-    links = np.frombuffer(blocks["links"][0].as_py(), "<u4")
-    starts = np.cumsum([0, *(text["n_links"] for text in texts[:-1])])
-    sums, best = np.add.reduceat(scores[0][links], starts), np.add.reduceat(scores[1][links], starts)
-    rows = [text | {"n_best": int(n), "count_sum": int(total)} for text, n, total in zip(texts, best, sums)]
-    return pa.Table.from_pylist(rows)
+def _common_summed(blocks: DataFrame, common: Broadcast[pd.DataFrame]) -> DataFrame:
+    """The texts of ``blocks`` with the sums of their common links, and the pairs of their other links as ``rest``."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts, links, pairs in zip(*(batch.column(c) for c in ("texts", "links", "pairs"))):
+                pairs, n_links = np.asarray(pairs.values), np.asarray(texts.values.field("n_links"))
+                links = np.frombuffer(pa.decompress(links.as_py(), 4 * int(n_links.sum()), "zstd"), "<u4")
+                starts = np.cumsum(n_links) - n_links
+                scores = common.value.reindex(pairs, fill_value=0)
+                best, count = (scores[name].to_numpy()[links] for name in ("best", "count"))
+                sums = [np.add.reduceat(x, starts) for x in (best, count)]
+                # A pair without a count is not common.
+                ends = np.cumsum(np.add.reduceat(count == 0, starts, dtype=int))
+                rest = pa.ListArray.from_arrays([0, *ends], pairs[links[count == 0]])
+                yield pa.RecordBatch.from_arrays(
+                    [*texts.values.flatten(), *map(pa.array, sums), rest],
+                    [*_TEXT.names, "n_best", "count_sum", "rest"],
+                )
+
+    return blocks.select("texts", "links", "pairs").mapInArrow(
+        add_up, f"{_COLUMNS}, n_best long, count_sum long, rest array<long>"
+    )
 
 
 def id_pairs(blocks: DataFrame) -> DataFrame:
-    """``pair, count, best``: how many links hold a pair of ids, and if its second id has no commoner one."""
+    """``pair, count, best, common`` of every pair of ids that are linked.
+
+    ``count`` says how many links hold it, ``best`` if its second id has no
+    commoner one, and ``common`` if its links are more than one in ``COMMON``.
+    """
     each = blocks.select(F.explode(F.arrays_zip("pairs", "copies")).alias("x")).select("x.*")
     counted = each.groupBy(F.col("pairs").alias("pair")).agg(F.sum("copies").alias("count"))
     counted = stored(counted, "pair-counts")
@@ -189,7 +214,13 @@ def id_pairs(blocks: DataFrame) -> DataFrame:
     # One row for each id of a vocabulary at most.
     most = counted.groupBy(second.alias("second")).agg(F.max("count").alias("most"))
     both = counted.join(F.broadcast(most), second == F.col("second"))
-    return both.select("pair", "count", (F.col("count") == F.col("most")).cast("long").alias("best"))
+    links = counted.agg(F.sum("count")).first()[0] or 0
+    return both.select(
+        "pair",
+        "count",
+        (F.col("count") == F.col("most")).cast("long").alias("best"),
+        (F.col("count") > links / COMMON).alias("common"),
+    )
 
 
 def align_tokenizers(docs: DataFrame, tokenizer: str | None = None, pieces: str | None = None) -> DataFrame:
@@ -213,11 +244,15 @@ def align_tokenizers(docs: DataFrame, tokenizer: str | None = None, pieces: str
     distinct = docs.where("text <> ''").groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
     blocks = stored(_aligned(distinct.select("text", "copies", digest), tokenizer, pieces), "aligned-texts")
 
-    here = blocks.select("block", F.posexplode("pairs").alias("at", "pair"))
-    counts = here.join(id_pairs(blocks), "pair").select(F.col("block").alias("of"), "at", "count", "best")
+    pairs = id_pairs(blocks)
+    common = pairs.where("common").select("pair", "count", "best").toArrow().to_pandas().set_index("pair")
+    texts = stored(_common_summed(blocks, docs.sparkSession.sparkContext.broadcast(common)), "text-measures")
+    rare = texts.select("digest", F.explode("rest").alias("pair")).join(pairs.where("NOT common"), "pair")
+    rare = rare.groupBy("digest").agg(F.sum("best").alias("rare_best"), F.sum("count").alias("rare_sum"))
     measures = (
-        blocks.select("block", "texts", "links").groupBy("block")
-        .cogroup(counts.groupBy("of")).applyInArrow(_measured, f"{_COLUMNS}, n_best long, count_sum long")
+        texts.join(rare, "digest", "left")
+        .withColumn("n_best", F.col("n_best") + F.coalesce("rare_best", F.lit(0)))
+        .withColumn("count_sum", F.col("count_sum") + F.coalesce("rare_sum", F.lit(0)))
     )
     joined = docs.select("doc_id", digest).join(measures, "digest", "left")
     return joined.select(

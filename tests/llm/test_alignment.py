@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import re
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from sparkledger.llm import alignment
 from sparkledger.llm.alignment import align_tokenizers, aligner, default_pieces
 from sparkledger.llm.tokens import default_tokenizer
 
@@ -23,7 +26,10 @@ def spans(ids, table):
         yield end, (end := end + len(table[i])), i
 
 
-def test_measures_of_every_text(spark):
+@pytest.mark.parametrize("common", [1, 50, alignment.COMMON])
+def test_measures_of_every_text(spark, monkeypatch, common):
+    # None, some and all pairs of these few texts are common.
+    monkeypatch.setattr(alignment, "COMMON", common)
     first, second = Tokenizer.from_file(default_tokenizer()), SentencePieceProcessor(model_file=default_pieces())
     first.encode_special_tokens = True
     tool = aligner(default_tokenizer(), default_pieces())
@@ -55,6 +61,12 @@ def test_measures_of_every_text(spark):
         assert found[n] == (n_a, n_b, len(cut), len(links[n]), best, total, digest)
 
 
+def test_links_are_not_shuffled(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    plan = align_tokenizers(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and not re.search(r"\blinks#", plan)
+
+
 def test_a_table_without_any_text(spark):
     docs = spark.createDataFrame([(1, None)], "doc_id long, text string")
     assert [tuple(r) for r in align_tokenizers(docs).collect()] == [(1, 0, 0, 0, 0, 0, 0, "")]
