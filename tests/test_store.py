@@ -57,6 +57,26 @@ def test_changes_build_on_each_other(spark, out_dir):
     assert [r.entry_id for r in store.read_quarantine(spark, root).collect()] == [3]
 
 
+def test_requests_and_entries_share_one_look_at_the_ledger(spark, out_dir, monkeypatch):
+    root = begun(spark, out_dir)
+    store.change(spark, root, entries_df(spark, [entry(1), entry(5)]))
+    new_rows, looked_up = store._new_rows, []
+
+    def watched(spark, contents, ledger, *others):
+        looked_up.extend(str(r.entry_id or r.transaction_id) for r in ledger.collect())
+        return new_rows(spark, contents, ledger, *others)
+
+    monkeypatch.setattr(store, "_new_rows", watched)
+    # A request that comes twice, one without an id, and one for a row that isn't there.
+    gone = removals_df(spark, [("t1", NOW), ("t1", NOW), (None, NOW), ("unknown", NOW)])
+    store.change(spark, root, entries_df(spark, [entry(4), entry(5), entry(5)]), gone)
+    assert sorted(looked_up) == ["5", "t1"]
+    assert stored_ids(spark, root) == ["1", "4", "5", "t0", "t2"]
+    # Without any entry the requests still count.
+    store.change(spark, root, entries_df(spark, []), removals_df(spark, [("t2", NOW)]))
+    assert stored_ids(spark, root) == ["1", "4", "5", "t0"]
+
+
 def test_deletion_leaves_other_months_files(spark, out_dir):
     root = begun(spark, out_dir)
     before = set(store.current_ledger(spark, root).inputFiles())
